@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+NULL_TYPES = ("VOID", "NULL")  # schema_of_variant's name for a JSON null
 FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
@@ -28,7 +29,7 @@ def parse(text: Column) -> Column:
 
 def json_type(v: Column, path: str = "$") -> Column:
     """The JSON type name at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``,
-    ``NULL`` for a JSON null); SQL NULL when the path is absent."""
+    ``VOID`` for a JSON null); SQL NULL when the path is absent."""
     node = v if path == "$" else F.variant_get(v, path, "variant")
     return F.schema_of_variant(node)
 
@@ -166,7 +167,7 @@ def _fits_text(v: Column, path: str, limit: int) -> Column:
     text = F.variant_get(v, path, "string")
     return (
         t.isNull()
-        | (t == F.lit("NULL"))
+        | t.isin(*NULL_TYPES)
         | ((t == F.lit("STRING")) & (F.char_length(text) <= F.lit(limit)))
     )
 
