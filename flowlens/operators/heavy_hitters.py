@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+
+from flowlens.executor_code import ship_by_value
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "item string, cnt bigint, is_total boolean"
@@ -50,6 +52,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1999
     defaults every item at or above 1% is reported, no item below 0.9% is,
     and each estimate is within 0.05% of ``N``.
     """
+    ship_by_value()
     s = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _summaries(column, k), SUMMARY_SCHEMA
     )
