@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import decode_metric, encode_metric
+from flowlens.operators.clustering import cluster_hosts, host_profiles
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, US_PER_SECOND, window_start
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.sources.topics import message_text, read_topic_dump
@@ -180,3 +181,10 @@ def metric_hourly_p95_approx(spark: SparkSession, folder: str, accuracy: int = 1
         F.count(F.lit(1)).alias("values"), F.percentile_approx("value", 0.95, accuracy).alias("p95")
     )
     return grouped.select("host_ip", F.timestamp_millis("__h").alias("hour_start"), "values", "p95")
+
+
+def metric_host_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Hosts grouped into ``k`` clusters of similar CPU, memory and disk usage."""
+    clustered = cluster_hosts(host_profiles(host_values(spark, folder)), k)
+    return clustered.select("host_ip", F.col("cluster").cast("int").alias("cluster"),
+                            *[c for c in clustered.columns if c.endswith(("_mean", "_sd"))], "samples")
