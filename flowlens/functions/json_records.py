@@ -14,7 +14,9 @@ plain JSON objects and does not HTML-escape ``< > & = '``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -27,6 +29,19 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def decode_once(df: DataFrame, text: str, record: Callable[[Column], Column], keep: list[str]) -> DataFrame:
+    """Parse ``text`` once and expand ``record(parsed)`` into columns.
+
+    The record is expanded through a one-element ``inline`` generator.  A
+    later filter on a decoded column (``valid``, ``usable``) then stays above
+    the decode; pushed below it, the filter would parse every message a
+    second time, and below a repartition it would do so before the work is
+    spread.
+    """
+    parsed = df.select(*keep, parse(F.col(text)).alias("__json"))
+    return parsed.select(*keep, F.inline(F.array(record(F.col("__json")))))
+
+
 def json_type(v: Column, path: str = "$") -> Column:
     """The JSON type name at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``,
     ``VOID`` for a JSON null); SQL NULL when the path is absent."""
@@ -90,14 +105,22 @@ VISIT_DDL = "id string, date string, pageId int, userId string, url string"
 
 
 def decode_visit(text: Column) -> Column:
-    """Decode visit JSON into ``struct<valid, id, date, pageId, userId, url>``.
+    """Decode visit JSON text; see :func:`visit_from_variant`.
+
+    For many fields of one message, parse once into a column with
+    :func:`parse` and read it with :func:`visit_from_variant`.
+    """
+    return visit_from_variant(parse(text))
+
+
+def visit_from_variant(v: Column) -> Column:
+    """Visit record ``struct<valid, id, date, pageId, userId, url>`` from parsed JSON.
 
     Valid when the text is a JSON object whose ``id`` is a JSON string.
     ``date``, ``userId`` and ``url`` keep JSON strings, ``pageId`` keeps a
     JSON integer that fits an int; anything else is null.  Extra keys are
     ignored.
     """
-    v = parse(text)
     valid = is_string(v, "$.id")
     return F.struct(
         valid.alias("valid"),
@@ -122,7 +145,12 @@ def encode_visit(id_: Column, date: Column, page_id: Column, user_id: Column, ur
 # ---------------------------------------------------------------- metrics
 
 def decode_metric(text: Column) -> Column:
-    """Decode host-metric JSON into ``struct<valid, name, timestamp, field, tags>``.
+    """Decode host-metric JSON text; see :func:`metric_from_variant`."""
+    return metric_from_variant(parse(text))
+
+
+def metric_from_variant(v: Column) -> Column:
+    """Host-metric record ``struct<valid, name, timestamp, field, tags>`` from parsed JSON.
 
     Valid when a JSON object with a string ``name`` and an integer
     ``timestamp`` (epoch ms).  ``field`` becomes ``map<string,double>`` (JSON
@@ -130,7 +158,6 @@ def decode_metric(text: Column) -> Column:
     strings; other entries null); an absent or non-object value gives a null
     map.  ``\\u00XX`` escapes decode to the same text.
     """
-    v = parse(text)
     valid = is_string(v, "$.name") & is_integer(v, "$.timestamp")
     return F.struct(
         valid.alias("valid"),
@@ -173,14 +200,18 @@ def _fits_text(v: Column, path: str, limit: int) -> Column:
 
 
 def decode_student(text: Column, text_limit: int = STUDENT_TEXT_LIMIT) -> Column:
-    """Decode student JSON into ``struct<usable, id, name, password, age>``.
+    """Decode student JSON text; see :func:`student_from_variant`."""
+    return student_from_variant(parse(text), text_limit)
+
+
+def student_from_variant(v: Column, text_limit: int = STUDENT_TEXT_LIMIT) -> Column:
+    """Student record ``struct<usable, id, name, password, age>`` from parsed JSON.
 
     Usable when a JSON object with an integer ``id`` >= 1 whose ``name`` and
     ``password`` are absent, null or strings of at most ``text_limit``
     characters.  ``age`` keeps a JSON integer, else null.  Unusable records
     get null fields.
     """
-    v = parse(text)
     id_ = int_field(v, "$.id", "bigint")
     usable = F.coalesce(
         (id_ >= 1) & _fits_text(v, "$.name", text_limit) & _fits_text(v, "$.password", text_limit),

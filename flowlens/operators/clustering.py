@@ -43,5 +43,8 @@ def cluster_hosts(profiles: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     scaled = StandardScaler(inputCol="__raw", outputCol="__features").fit(assembled).transform(assembled)
     if k == 1:
         return scaled.drop("__raw", "__features").withColumn("cluster", F.lit(0))
+    # k-means passes over its input once per iteration: materialise the
+    # profiles once instead of recomputing them from the raw messages.
+    scaled = scaled.checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).drop("__raw", "__features")

@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,10 @@ def accept_with_ttl(
     """
     spark = df.sparkSession
     checkpoint_root(spark)  # checkpoints go to the shared checkpoint folder
-    remaining = df
+    # The input (often a JSON decode) is read by the first round twice and by
+    # the final union once; keep it for the duration of the call.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    remaining = source
     accepted: list[DataFrame] = []
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
@@ -72,4 +76,6 @@ def accept_with_ttl(
                               .checkpoint(eager=True))
         if remaining.isEmpty():
             break
-    return reduce(DataFrame.unionByName, accepted)
+    result = reduce(DataFrame.unionByName, accepted).checkpoint(eager=True)
+    source.unpersist()
+    return result

@@ -11,8 +11,9 @@ These helpers split each key's ordered rows into time buckets:
   handles the rows (a bucket is a short span of time, so it stays small);
 * across buckets, a tiny per-``(key, bucket)`` summary (one row per bucket,
   built with partial aggregation before the shuffle) carries the value in
-  from earlier buckets with a window over the summary, which has at most
-  ``time span / bucket width`` rows per key regardless of data volume;
+  from earlier buckets.  That prefix is itself two-level (blocks of
+  buckets), so no window over the summary holds more than ``BLOCK`` rows or
+  one row per block of the time span, whatever the data volume or span;
 * the summary is joined back on ``(key, bucket)``.  The big side is already
   hash-partitioned on exactly those columns by the in-bucket window, so the
   join adds no second shuffle of the data.
@@ -35,11 +36,54 @@ def with_bucket(df: DataFrame, order_value: str | Column, width: int, name: str
     return df.withColumn(name, F.floor(v / F.lit(width)).cast("bigint"))
 
 
-def _across(keys: Sequence[str], bucket: str):
-    """Window over the per-bucket summary: per key (or overall), by bucket."""
-    if keys:
-        return Window.partitionBy(*keys).orderBy(bucket)
-    return Window.orderBy(bucket)
+BLOCK = 4096  # buckets per block in the two-level prefix over bucket summaries
+
+
+def _by_key(keys: Sequence[str], *cols: str) -> Window:
+    """A window per key (or over everything) and ``cols``."""
+    parts = [*keys, *cols]
+    return Window.partitionBy(*parts)
+
+
+def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], bucket: str, value: str, kind: str,
+                      out: str) -> DataFrame:
+    """For each (key, bucket) row, combine ``value`` over the key's earlier buckets.
+
+    ``kind`` is ``sum``, ``max`` or ``last`` (the value of the nearest earlier
+    bucket).  Two levels keep every window small: buckets are grouped into
+    blocks of ``BLOCK``; a window inside each block covers the block's
+    earlier buckets, and a window over the per-block totals (one row per
+    block) covers the earlier blocks.  A window partition therefore never
+    holds more than ``BLOCK`` rows, or one row per block of the time span.
+    """
+    keys = list(keys)
+    s = summary.withColumn("__block", F.floor(F.col(bucket) / F.lit(BLOCK)))
+    inner = _by_key(keys, "__block").orderBy(bucket)
+    outer_order = Window.orderBy("__block") if not keys else Window.partitionBy(*keys).orderBy("__block")
+    earlier_inner = inner.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_outer = outer_order.rowsBetween(Window.unboundedPreceding, -1)
+    if kind == "sum":
+        s = s.withColumn("__in", F.sum(value).over(earlier_inner))
+        blocks = s.groupBy(*keys, "__block").agg(F.sum(value).alias("__tot"))
+        blocks = blocks.select(*keys, "__block", F.sum("__tot").over(earlier_outer).alias("__out"))
+    elif kind == "max":
+        s = s.withColumn("__in", F.max(value).over(earlier_inner))
+        blocks = s.groupBy(*keys, "__block").agg(F.max(value).alias("__tot"))
+        blocks = blocks.select(*keys, "__block", F.max("__tot").over(earlier_outer).alias("__out"))
+    elif kind == "last":
+        s = s.withColumn("__in", F.lag(value).over(inner))
+        blocks = s.groupBy(*keys, "__block").agg(F.max_by(value, bucket).alias("__tot"))
+        blocks = blocks.select(*keys, "__block", F.lag("__tot").over(outer_order).alias("__out"))
+    else:
+        raise ValueError(kind)
+    joined = _join_on(s, blocks, [*keys, "__block"], "left")
+    if kind == "sum":
+        combined = F.coalesce("__in", F.lit(0)) + F.coalesce("__out", F.lit(0))
+    elif kind == "max":
+        combined = F.greatest("__in", "__out")
+    else:
+        combined = F.coalesce("__in", "__out")
+    return joined.select(*keys, bucket, combined.alias(out))
 
 
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
@@ -74,8 +118,7 @@ def previous_in_order(
     last = df.groupBy(*keys, bucket).agg(
         F.max_by(payload, F.struct(*order)).alias("__last")
     )
-    across = _across(keys, bucket)
-    carried = last.select(*keys, bucket, F.lag("__last").over(across).alias("__prev_bucket"))
+    carried = _exclusive_prefix(last, keys, bucket, "__last", "last", "__prev_bucket")
 
     joined = _join_on(rows, carried, [*keys, bucket], "left")
     return joined.withColumn(out, F.coalesce("__prev_in", "__prev_bucket")).drop(
@@ -96,10 +139,7 @@ def running_count(
     rows = df.withColumn("__rn", F.row_number().over(in_bucket))
 
     counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    across = _across(keys, bucket).rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select(
-        *keys, bucket, F.coalesce(F.sum("__n").over(across), F.lit(0)).alias("__before")
-    )
+    before = _exclusive_prefix(counts, keys, bucket, "__n", "sum", "__before")
     joined = _join_on(rows, before, [*keys, bucket], "left")
     return joined.withColumn(out, (F.col("__before") + F.col("__rn")).cast("bigint")).drop(
         "__rn", "__before"
@@ -129,8 +169,7 @@ def running_max(
     rows = df.withColumn("__max_in", F.max(value).over(frame))
 
     maxima = df.groupBy(*keys, bucket).agg(F.max(value).alias("__bmax"))
-    across = _across(keys, bucket).rowsBetween(Window.unboundedPreceding, -1)
-    before = maxima.select(*keys, bucket, F.max("__bmax").over(across).alias("__max_before"))
+    before = _exclusive_prefix(maxima, keys, bucket, "__bmax", "max", "__max_before")
     joined = _join_on(rows, before, [*keys, bucket], "left")
     return joined.withColumn(out, F.greatest("__max_in", "__max_before")).drop(
         "__max_in", "__max_before"

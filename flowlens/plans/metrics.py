@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.json_records import decode_metric, encode_metric
+from flowlens.functions.json_records import decode_once, encode_metric, metric_from_variant
 from flowlens.operators.clustering import cluster_hosts, host_profiles
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, US_PER_SECOND, window_start
 from flowlens.operators.ordered import previous_in_order, with_bucket
@@ -25,14 +25,18 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic_dump(spark, folder, TOPIC)
 
 
+def _metric_record(v):
+    """The decoded metric with its event time renamed ``event_ms`` (``timestamp``
+    is the message time)."""
+    m = metric_from_variant(v)
+    return F.struct(m["valid"].alias("valid"), m["name"].alias("name"), m["timestamp"].alias("event_ms"),
+                    m["field"].alias("field"), m["tags"].alias("tags"))
+
+
 def decode_messages(df: DataFrame) -> DataFrame:
     """Add ``text``, ``valid`` and the decoded ``name, event_ms, field, tags``."""
-    d = df.withColumn("text", message_text("value")).withColumn("__m", decode_metric(F.col("text")))
-    return d.select(
-        *df.columns, "text", F.col("__m.valid").alias("valid"), F.col("__m.name").alias("name"),
-        F.col("__m.timestamp").alias("event_ms"), F.col("__m.field").alias("field"),
-        F.col("__m.tags").alias("tags"),
-    )
+    with_text = df.withColumn("text", message_text("value"))
+    return decode_once(with_text, "text", _metric_record, [*df.columns, "text"])
 
 
 def valid_metrics(spark: SparkSession, folder: str) -> DataFrame:

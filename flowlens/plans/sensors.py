@@ -75,7 +75,7 @@ def sensor_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, mean Celsius per 1 s window after dropping watermark-late rows.
 
     This is the complete result of the streaming sensor-average job
-    (:func:`flowlens.streaming.sensor_job.start_sensor_window_stream`) under a
+    (:func:`flowlens.streaming.sensors.start_sensor_window_stream`) under a
     watermark that advances after every row: a row is dropped when its window
     ended at least 5 s before the latest event time that arrived earlier.
     """

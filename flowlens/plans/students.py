@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.json_records import decode_student
+from flowlens.functions.json_records import decode_once, student_from_variant
 from flowlens.functions.timecols import US_PER_SECOND
 from flowlens.operators.dedup import first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
@@ -26,10 +26,8 @@ _LONG_MAX = 9223372036854775807
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every student message with ``usable`` and the decoded fields."""
-    df = read_topic_dump(spark, folder, TOPIC)
-    d = df.withColumn("__s", decode_student(message_text("value")))
-    return d.select("partition", "offset", "timestamp", F.col("__s.usable").alias("usable"),
-                    *[F.col(f"__s.{c}").alias(c) for c in STUDENT_COLUMNS])
+    df = read_topic_dump(spark, folder, TOPIC).withColumn("text", message_text("value"))
+    return decode_once(df, "text", student_from_variant, ["partition", "offset", "timestamp"])
 
 
 def usable_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +114,7 @@ def student_sql_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 
     Messages apply in order, so each id ends with its last usable message,
     or its table row when none came: one ``max_by`` aggregate.  The streaming
-    job (:func:`flowlens.streaming.student_job.start_student_sink_stream`)
+    job (:func:`flowlens.streaming.students.start_student_sink_stream`)
     reaches the same table incrementally.
     """
     rows = _table_then_messages(spark, folder)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.json_records import VISIT_FIELDS, decode_visit, encode_visit
+from flowlens.functions.json_records import VISIT_FIELDS, decode_once, encode_visit, visit_from_variant
 from flowlens.functions.timecols import US_PER_SECOND
 from flowlens.operators.dedup import accept_with_ttl, first_per_key
 from flowlens.operators.sessions import assign_sessions
@@ -30,11 +30,8 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(df: DataFrame) -> DataFrame:
     """Add ``text`` (UTF-8 value), ``valid`` and the five decoded visit fields."""
-    decoded = df.withColumn("text", message_text("value")).withColumn("__v", decode_visit(F.col("text")))
-    return decoded.select(
-        *df.columns, "text", F.col("__v.valid").alias("valid"),
-        *[F.col(f"__v.{c}").alias(c) for c in VISIT_FIELDS],
-    )
+    with_text = df.withColumn("text", message_text("value"))
+    return decode_once(with_text, "text", visit_from_variant, [*df.columns, "text"])
 
 
 def valid_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +258,7 @@ def visit_dedup_ttl_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each visit id's accepted sightings: first, or 36 h after the last accepted one.
 
     The complete output of the streaming dedup job
-    (:func:`flowlens.streaming.visit_job.start_visit_dedup_stream`) once the
+    (:func:`flowlens.streaming.visits.start_visit_dedup_stream`) once the
     whole topic has been read, computed in batch.
     """
     return accepted_visits(spark, folder).select("partition", "offset", "timestamp", *VISIT_FIELDS)

@@ -32,9 +32,22 @@ def message_text(value: str | Column = "value") -> Column:
     return col.cast("string")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer splits than cores.
+
+    Decoding JSON costs CPU per row.  A large topic dump already arrives in
+    many splits and is left alone; a dump of a few big row groups would
+    otherwise be decoded by a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_dump(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of a topic dump table (all messages, earliest offset first)."""
-    return read_table(spark, folder, name).select(*MESSAGE_COLUMNS)
+    return spread(read_table(spark, folder, name).select(*MESSAGE_COLUMNS))
 
 
 def stream_topic_dump(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowlens.functions.json_records import decode_student
+from flowlens.functions.json_records import parse, student_from_variant
 from flowlens.sinks.keyed_table import KeyedTable
 from flowlens.sources.topics import message_text
 
@@ -36,7 +36,8 @@ def initial_rows(students: DataFrame) -> DataFrame:
 def start_student_sink_stream(spark: SparkSession, messages: DataFrame, table: KeyedTable,
                               rejects_path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    decoded = messages.withColumn("__s", decode_student(message_text("value")))
+    parsed = messages.withColumn("__json", parse(message_text("value")))
+    decoded = parsed.withColumn("__s", student_from_variant(F.col("__json"))).drop("__json")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
