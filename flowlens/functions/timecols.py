@@ -51,3 +51,22 @@ def duration_ms(text: str) -> int:
     }
     amount, unit = text.strip().split()
     return int(float(amount) * units[unit.lower()])
+
+
+US_PER_DAY = 86_400 * US_PER_SECOND
+MS_PER_DAY = 86_400 * MS_PER_SECOND
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(US_PER_DAY)).cast("int"))
+
+
+def utc_day_of_ms(epoch_ms: str | Column) -> Column:
+    """The UTC calendar date of an epoch-millisecond value."""
+    return F.date_from_unix_date(F.floor(col_of(epoch_ms) / F.lit(MS_PER_DAY)).cast("int"))
+
+
+def utc_yyyymmdd(ts: str | Column) -> Column:
+    """``yyyyMMdd`` text of the UTC date of a timestamp."""
+    return F.date_format(utc_day(ts), "yyyyMMdd")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.temperature import to_celsius
-from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, window_start
+from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, utc_day_of_ms, window_start
 from flowlens.operators.lateness import flag_late_rows
 from flowlens.operators.sessions import assign_sessions
 from flowlens.operators.windows import sliding_mean, tumbling_mean, tumbling_stats
@@ -187,7 +187,7 @@ def sensor_quality_daily(spark: SparkSession, folder: str, late_after_ms: int =
     ``COUNT(DISTINCT)``), then per sensor and day.
     """
     df = readings(spark, folder)
-    day = F.to_date(F.timestamp_millis("timestamp"))
+    day = utc_day_of_ms("timestamp")
     late = (F.unix_micros("arrived_at") - F.col("timestamp") * F.lit(1000)) > F.lit(late_after_ms * 1000)
     per_reading = df.groupBy(F.col("id"), day.alias("day"), "timestamp", "temperature").agg(
         F.count(F.lit(1)).alias("__rows"),

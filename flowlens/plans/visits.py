@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import VISIT_FIELDS, decode_once, encode_visit, visit_from_variant
-from flowlens.functions.timecols import US_PER_SECOND
+from flowlens.functions.timecols import US_PER_SECOND, utc_day, utc_yyyymmdd
 from flowlens.operators.dedup import accept_with_ttl, first_per_key
 from flowlens.operators.sessions import assign_sessions
 from flowlens.session import fresh_folder
@@ -122,7 +122,7 @@ def visit_reshape(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_visits(spark, folder)
     return v.select(
         "partition", "offset", "id",
-        F.date_format("timestamp", "yyyyMMdd").alias("date"),
+        utc_yyyymmdd("timestamp").alias("date"),
         "pageId", "userId",
         F.concat(F.lit("url/"), F.col("pageId").cast("string")).alias("url"),
     )
@@ -210,7 +210,7 @@ FROM c QUALIFY rank <= 10
 def visit_daily_users_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users per UTC day of the message time (HyperLogLog++)."""
     v = valid_visits(spark, folder)
-    return v.groupBy(F.to_date("timestamp").alias("day")).agg(
+    return v.groupBy(utc_day("timestamp").alias("day")).agg(
         F.approx_count_distinct("userId", rsd).alias("users")
     )
 
@@ -267,12 +267,12 @@ def visit_dedup_ttl_job(spark: SparkSession, folder: str) -> DataFrame:
 def visit_dedup_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily message counts: all, malformed, valid, accepted (36 h rule), repeats."""
     d = decode_messages(messages(spark, folder))
-    totals = d.groupBy(F.to_date("timestamp").alias("day")).agg(
+    totals = d.groupBy(utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~F.col("valid")).alias("malformed"),
         F.count_if("valid").alias("valid"),
     )
-    accepted = accepted_visits(spark, folder).groupBy(F.to_date("timestamp").alias("day")).agg(
+    accepted = accepted_visits(spark, folder).groupBy(utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("accepted")
     )
     joined = totals.join(accepted, "day", "left")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.functions.temperature import to_celsius
+from flowlens.functions.timecols import utc_day
 from flowlens.operators.heavy_hitters import heavy_hitters
 from flowlens.operators.lookup import LookupTimeout, async_lookup, modulo_key_service
 from flowlens.operators.rules import RefreshingSnapshot, minute_snapshots, rule_versions
@@ -76,7 +77,7 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
     assert row.tokens == exact.agg(F.sum("count")).collect()[0][0]
     assert abs(row.distinct_estimate - exact.count()) <= 0.05 * exact.count()
     v = visits.valid_visits(spark, sf001)
-    exact_users = {r.day: r.n for r in v.groupBy(F.to_date("timestamp").alias("day"))
+    exact_users = {r.day: r.n for r in v.groupBy(utc_day("timestamp").alias("day"))
                    .agg(F.countDistinct("userId").alias("n")).collect()}
     for r in visits.visit_daily_users_approx(spark, sf001).collect():
         e = exact_users[r.day]
