@@ -72,20 +72,22 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def threshold_alerts(fields: DataFrame, versions: DataFrame) -> DataFrame:
-    """Alerts for field values above the threshold of a rule in force at message time.
+def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
+    """Field values paired with every rule in force at message time that applies to them.
 
     ``fields``: one row per metric field entry with ``partition, offset,
     timestamp`` (message time), ``name, field, value, host_ip, cluster``.  A
     rule applies when ``type = name``, ``measurement = field`` and its target
     is the host (``machine``) or the cluster (``cluster``), compared as exact
-    text.  The threshold is the rule text without surrounding spaces read as
-    a number; non-numeric thresholds never fire.
+    text.  ``threshold`` is the rule text without surrounding spaces read as
+    a number (null when it is not one).  The live rule versions are broadcast
+    when they pass the row-count check, so the metric side is never shuffled
+    for the match.
     """
     live = versions.filter(~F.col("deleted")).select(
         F.col("id").alias("rule_id"), "type", "measurement", "level", "target_type", "target_id",
         F.trim("threshold").try_cast("double").alias("threshold"), "valid_from", "valid_to",
-    ).filter(F.col("threshold").isNotNull())
+    )
     rules = sized_broadcast(live)
     facts = fields.filter(F.col("value").isNotNull()).withColumn("__t", F.unix_micros("timestamp"))
 
@@ -95,15 +97,41 @@ def threshold_alerts(fields: DataFrame, versions: DataFrame) -> DataFrame:
             facts["name"] == r["type"], facts["field"] == r["measurement"], facts[target_col] == r["target_id"],
             r["valid_from"] <= facts["__t"],
             F.coalesce(facts["__t"] < r["valid_to"], F.lit(True)),
-            facts["value"] > r["threshold"],
         ]
         return facts.join(r, on=cond).select(
-            "partition", "offset", "rule_id", "level", "host_ip", "field", "value", "threshold"
+            "partition", "offset", "timestamp", "rule_id", "level", "host_ip", "field", "value", "threshold"
         )
 
     return match("machine", "host_ip").unionByName(match("cluster", "cluster"))
 
 
+def threshold_alerts(fields: DataFrame, versions: DataFrame) -> DataFrame:
+    """Alerts for field values above the threshold of a rule in force at message time.
+
+    Non-numeric thresholds never fire.  See :func:`rule_matches`.
+    """
+    matched = rule_matches(fields, versions)
+    return matched.filter(F.col("value") > F.col("threshold")).select(
+        "partition", "offset", "rule_id", "level", "host_ip", "field", "value", "threshold"
+    )
+
+
+def days_in_force(versions: DataFrame) -> DataFrame:
+    """``(rule_id, day)`` for every UTC day on which a live version of the rule holds.
+
+    Each live version expands to the days its validity interval touches;
+    the last version of a rule is taken to hold through ``until_us``.
+    """
+    live = versions.filter(~F.col("deleted"))
+    day_us = 86_400_000_000
+    first = F.floor(F.col("valid_from") / F.lit(day_us))
+    last = F.floor((F.col("valid_to") - F.lit(1)) / F.lit(day_us))
+    spans = live.select(F.col("id").alias("rule_id"), first.alias("__d0"), last.alias("__d1"))
+    return spans.select(
+        "rule_id", F.explode(F.sequence("__d0", "__d1")).alias("__d")
+    ).select("rule_id", F.date_from_unix_date(F.col("__d").cast("int")).alias("day")).distinct()
+
+
 class RefreshingSnapshot:
     """A dimension table reloaded once it is older than ``period_s``.
 

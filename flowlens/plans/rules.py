@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators.rules import minute_snapshots, rule_versions, threshold_alerts
+from flowlens.functions.timecols import utc_day
+from flowlens.operators.rules import days_in_force, minute_snapshots, rule_matches, rule_versions, threshold_alerts
 from flowlens.plans.metrics import field_rows, valid_metrics
 from flowlens.sources.tables import read_table
 
@@ -68,3 +69,63 @@ FROM fr JOIN iv ON iv.type = fr.name AND iv.measurement = fr.field
   AND iv.changed_at <= fr."timestamp" AND (iv.valid_to IS NULL OR fr."timestamp" < iv.valid_to)
 WHERE NOT iv.deleted AND fr.value > TRY_CAST(trim(iv.threshold) AS DOUBLE)
 """
+
+
+def metric_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per alert rule and UTC day in force: metric values it applied to and alerts it fired.
+
+    Rules that apply to nothing show zero matches, which exposes rules whose
+    type, measurement or target never occur in the metrics (a misspelt
+    measurement, a retired host).  Days run from the rule's first version to
+    the last message day when the rule is still live.
+    """
+    fields = field_rows(valid_metrics(spark, folder))
+    history = read_table(spark, folder, TABLE)
+    last_msg = fields.agg(F.max("timestamp").alias("__m"))
+    versions = rule_versions(history).crossJoin(F.broadcast(last_msg)).withColumn(
+        "valid_to", F.coalesce("valid_to", F.unix_micros("__m") + F.lit(1))
+    ).drop("__m")
+    matched = rule_matches(fields, versions).groupBy("rule_id", utc_day("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(F.col("value") > F.col("threshold")).alias("fired"),
+    )
+    days = days_in_force(versions.filter(F.col("valid_from") < F.col("valid_to")))
+    joined = days.join(matched, ["rule_id", "day"], "full")
+    return joined.select(
+        "rule_id", "day",
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+        F.coalesce("fired", F.lit(0)).cast("bigint").alias("fired"),
+    )
+
+
+METRIC_RULE_COVERAGE_SQL = """
+WITH m AS (SELECT partition, "offset", "timestamp", decode(value) AS txt FROM metric_log),
+j AS (SELECT *, CASE WHEN json_valid(txt) THEN txt::JSON END AS j FROM m),
+d AS (SELECT partition, "offset", "timestamp", j, j->>'$.name' AS name,
+             CASE WHEN json_type(j, '$.tags') = 'OBJECT' AND json_type(j, '$.tags.host_ip') = 'VARCHAR'
+                  THEN j->>'$.tags.host_ip' END AS host_ip,
+             CASE WHEN json_type(j, '$.tags') = 'OBJECT' AND json_type(j, '$.tags.cluster') = 'VARCHAR'
+                  THEN j->>'$.tags.cluster' END AS cluster
+      FROM j WHERE json_type(j, '$.name') = 'VARCHAR' AND json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')),
+fr AS (SELECT d.*, e.key AS field,
+              CASE WHEN e.type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(e.value AS DOUBLE) END AS value
+       FROM d, json_each(d.j, '$.field') AS e WHERE json_type(d.j, '$.field') = 'OBJECT'),
+lastm AS (SELECT max("timestamp") AS mx FROM fr),
+v AS (SELECT DISTINCT * FROM rule_history),
+iv AS (SELECT *, coalesce(lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at),
+                          (SELECT mx FROM lastm) + INTERVAL 1 MICROSECOND) AS valid_to FROM v),
+hits AS (SELECT iv.id AS rule_id, CAST(fr."timestamp" AS DATE) AS day, count(*) AS matched,
+                count(*) FILTER (WHERE fr.value > TRY_CAST(trim(iv.threshold) AS DOUBLE)) AS fired
+         FROM fr JOIN iv ON iv.type = fr.name AND iv.measurement = fr.field
+           AND ((iv.target_type = 'machine' AND iv.target_id = fr.host_ip)
+                OR (iv.target_type = 'cluster' AND iv.target_id = fr.cluster))
+           AND iv.changed_at <= fr."timestamp" AND fr."timestamp" < iv.valid_to
+         WHERE NOT iv.deleted AND fr.value IS NOT NULL GROUP BY 1, 2),
+days AS (SELECT DISTINCT id AS rule_id,
+                CAST(unnest(generate_series(CAST(changed_at AS DATE), CAST(valid_to - INTERVAL 1 MICROSECOND AS DATE),
+                                            INTERVAL 1 DAY)) AS DATE) AS day
+         FROM iv WHERE NOT deleted AND changed_at < valid_to)
+SELECT coalesce(days.rule_id, hits.rule_id) AS rule_id, coalesce(days.day, hits.day) AS day,
+       coalesce(matched, 0) AS matched, coalesce(fired, 0) AS fired
+FROM days FULL JOIN hits ON days.rule_id = hits.rule_id AND days.day = hits.day
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.json_records import VISIT_FIELDS, decode_once, encode_visit, visit_from_variant
 from flowlens.functions.timecols import US_PER_SECOND, utc_day, utc_yyyymmdd
 from flowlens.operators.dedup import accept_with_ttl, first_per_key
+from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.operators.sessions import assign_sessions
 from flowlens.session import fresh_folder
 from flowlens.sinks import topic_folder
@@ -313,3 +314,29 @@ SELECT day, messages, malformed, valid, coalesce(accepted, 0) AS accepted,
        valid - coalesce(accepted, 0) AS repeats
 FROM tot LEFT JOIN a USING (day)
 """
+
+
+def visit_repeat_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after an id's previous message its repeats arrive, in whole hours.
+
+    Every valid message but an id's first is a repeat; its delay is the time
+    since the id's previous message (message order).  One row per delay in
+    whole hours: the evidence for choosing the deduplication expiry.  The
+    previous message comes from the time-bucketed helper, so an id repeated
+    very often is still spread over tasks.
+    """
+    v = valid_visits(spark, folder).withColumn("__t", F.unix_micros("timestamp"))
+    v = with_bucket(v, "__t", 6 * 3600 * US_PER_SECOND)
+    v = previous_in_order(v, ["id"], ["__t", "partition", "offset"], ["__t"], out="__p")
+    repeats = v.filter(F.col("__p").isNotNull())
+    hours = F.floor((F.col("__t") - F.col("__p.__t")) / F.lit(3600 * US_PER_SECOND)).cast("int")
+    return repeats.groupBy(hours.alias("delay_hours")).agg(F.count(F.lit(1)).alias("repeats"))
+
+
+VISIT_REPEAT_DELAYS_SQL = _VISIT_DECODE_CTE + """
+, p AS (SELECT epoch_us("timestamp") AS t,
+               lag(epoch_us("timestamp")) OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") AS prev
+        FROM d WHERE valid)
+SELECT CAST(floor((t - prev) / 3600000000) AS INTEGER) AS delay_hours, count(*) AS repeats
+FROM p WHERE prev IS NOT NULL GROUP BY 1
+"""
