@@ -176,3 +176,31 @@ def test_custom_writers_write_every_line_once(spark, workdir):
 def test_tagged_lines_keep_the_argument(spark):
     df = spark.createDataFrame([("hello",)], "value string")
     assert tagged_lines(df, "6").collect()[0].line == "hello 6"
+
+
+def test_alert_stream_sees_a_rule_edit_between_batches(spark, workdir):
+    from flowlens.streaming.alerts import start_alert_stream
+
+    rules_dir = f"{workdir}/rules"
+    cols = ("id string, changed_at timestamp, deleted boolean, name string, type string, measurement string, "
+            "expression string, threshold string, level string, target_type string, target_id string, webhook string")
+
+    def set_rules(threshold):
+        spark.createDataFrame([("r1", _t(-3600), False, "cpu_alert", "cpu", "used_percent", None, threshold,
+                                "ERROR", "machine", "h1", None)], cols).write.mode("overwrite").parquet(rules_dir)
+
+    def metric(offset, value):
+        return (0, offset, _t(offset), '{"name":"cpu","timestamp":1000,"field":{"used_percent":%s},'
+                                       '"tags":{"host_ip":"h1"}}' % value)
+
+    src, out, ckpt = f"{workdir}/src", f"{workdir}/alerts", f"{workdir}/ckpt"
+    set_rules("80")
+    _write_messages(spark, src, "b0", [metric(0, 85), metric(1, 75)])
+    run_until_drained(start_alert_stream(spark, _message_stream(spark, src),
+                                         lambda: spark.read.parquet(rules_dir), out, ckpt, refresh_s=0), 300)
+    set_rules(" 70")
+    _write_messages(spark, src, "b1", [metric(2, 85), metric(3, 75)])
+    run_until_drained(start_alert_stream(spark, _message_stream(spark, src),
+                                         lambda: spark.read.parquet(rules_dir), out, ckpt, refresh_s=0), 300)
+    got = sorted((r.offset, r.threshold) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 80.0), (2, 70.0), (3, 70.0)]
