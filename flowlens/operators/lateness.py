@@ -3,10 +3,15 @@
 A stream that advances its watermark after every row drops a row when its
 window has already closed: the row's window end is at or before
 ``M - delay``, where ``M`` is the greatest event time among rows that arrived
-strictly earlier.  ``M`` is a global running maximum in arrival order.  It is
-computed with the bucketed running maximum of :mod:`flowlens.operators.ordered`
-(arrival-time buckets; a window over one row per bucket carries the maximum
-across buckets), so no step puts the whole table into one task.
+strictly earlier.  ``M`` is a global running maximum in arrival order.
+
+``M`` depends only on a row's arrival time, so it is computed once per
+distinct arrival instant: rows are first reduced to the latest event time per
+arrival instant (a partial aggregation, so a bulk load stamped with one
+arrival time costs one row per task), the running maximum runs over those
+instants with the bucketed helper of :mod:`flowlens.operators.ordered`
+(arrival-second buckets hold at most a million distinct instants), and the
+result is joined back to the rows on the arrival time.
 """
 
 from __future__ import annotations
@@ -29,12 +34,14 @@ def flag_late_rows(
     """Add ``window_end`` (ms), ``watermark`` (ms, null when nothing arrived
     earlier) and ``late`` (boolean) to every row."""
     rows = df.withColumn("__arrival_us", F.unix_micros(F.col(arrived_at)))
-    rows = with_bucket(rows, "__arrival_us", bucket_us, "__abucket")
-    rows = running_max(rows, [], "__arrival_us", event_ms, bucket="__abucket",
-                       strict=True, out="__seen_max")
+    instants = rows.groupBy("__arrival_us").agg(F.max(event_ms).alias("__latest"))
+    instants = with_bucket(instants, "__arrival_us", bucket_us, "__abucket")
+    instants = running_max(instants, [], "__arrival_us", "__latest", bucket="__abucket",
+                           strict=True, out="__seen_max").select("__arrival_us", "__seen_max")
+    rows = rows.join(instants, "__arrival_us")
     rows = rows.withColumn("window_end", window_end(event_ms, size_ms))
     rows = rows.withColumn("watermark", F.col("__seen_max") - F.lit(delay_ms))
     rows = rows.withColumn(
         "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
     )
-    return rows.drop("__arrival_us", "__abucket", "__seen_max")
+    return rows.drop("__arrival_us", "__seen_max")

@@ -212,13 +212,23 @@ FROM sensor_readings GROUP BY 1, 2
 
 
 def sensor_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Activity sessions per sensor split by at least ``gap_ms`` of silence."""
+    """Activity sessions per sensor split by at least ``gap_ms`` of silence.
+
+    Sessions depend only on the distinct reading times, so rows are first
+    reduced to one row per (sensor, time) with their count and Celsius sum
+    (partial aggregation); sessions are assigned to those points and the
+    per-session figures are summed from them.
+    """
     df = readings(spark, folder)
-    rows = assign_sessions(df, ["id"], "timestamp", gap_ms, bucket_width=MS_PER_MINUTE)
-    return rows.groupBy("id", "session_start").agg(
+    c = to_celsius("temperature")
+    points = df.groupBy("id", "timestamp").agg(
+        F.count(F.lit(1)).alias("__rows"), F.sum(c).alias("__sum"), F.count(c).alias("__n"),
+    )
+    points = assign_sessions(points, ["id"], "timestamp", gap_ms, bucket_width=MS_PER_MINUTE)
+    return points.groupBy("id", "session_start").agg(
         (F.max("timestamp") + F.lit(gap_ms)).alias("session_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(to_celsius("temperature")).alias("mean_c"),
+        F.sum("__rows").cast("bigint").alias("readings"),
+        (F.sum("__sum") / F.sum("__n")).alias("mean_c"),
     )
 
 
