@@ -19,7 +19,15 @@ These helpers split each key's ordered rows into time buckets:
   join adds no second shuffle of the data.
 
 The caller adds the bucket column once (:func:`with_bucket`) so that several
-helpers in a row reuse the same partitioning.
+helpers in a row reuse the same partitioning.  Keys and buckets should be
+non-null (filter or fill them first); ``null_safe=True`` also matches null
+keys but costs a second shuffle of the rows.  Each helper costs one shuffle
+of the rows by ``(key, bucket)`` (shared by consecutive helpers) and one
+column-pruned pass over its input for the per-bucket summary, which is
+reduced by partial aggregation before its own small shuffle.  Each helper costs one shuffle
+of the rows by ``(key, bucket)`` (shared by consecutive helpers) and one
+column-pruned pass over its input for the per-bucket summary, which is
+reduced by partial aggregation before its own small shuffle.
 """
 
 from __future__ import annotations
@@ -46,7 +54,7 @@ def _by_key(keys: Sequence[str], *cols: str) -> Window:
 
 
 def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], bucket: str, value: str, kind: str,
-                      out: str) -> DataFrame:
+                      out: str, null_safe: bool = False) -> DataFrame:
     """For each (key, bucket) row, combine ``value`` over the key's earlier buckets.
 
     ``kind`` is ``sum``, ``max`` or ``last`` (the value of the nearest earlier
@@ -76,7 +84,7 @@ def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], bucket: str, valu
         blocks = blocks.select(*keys, "__block", F.lag("__tot").over(outer_order).alias("__out"))
     else:
         raise ValueError(kind)
-    joined = _join_on(s, blocks, [*keys, "__block"], "left")
+    joined = _join_on(s, blocks, [*keys, "__block"], "left", null_safe)
     if kind == "sum":
         combined = F.coalesce("__in", F.lit(0)) + F.coalesce("__out", F.lit(0))
     elif kind == "max":
@@ -86,8 +94,17 @@ def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], bucket: str, valu
     return joined.select(*keys, bucket, combined.alias(out))
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    """Null-safe equi-join on ``cols``; the right side's copies are dropped."""
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str,
+             null_safe: bool = False) -> DataFrame:
+    """Equi-join on ``cols``.
+
+    A plain equi-join keeps the ``(key, bucket)`` hash partitioning the
+    in-bucket window already produced, so the big side is not shuffled
+    again.  ``null_safe`` matches null keys too, at the price of that extra
+    shuffle (the join keys become ``coalesce``/``isnull`` expressions).
+    """
+    if not null_safe:
+        return left.join(right, on=list(cols), how=how)
     renamed = right
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"__r_{c}")
@@ -103,6 +120,7 @@ def previous_in_order(
     carry: Sequence[str],
     bucket: str = "_bucket",
     out: str = "_prev",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Add ``out``: a struct of ``carry`` from the previous row of the same key.
 
@@ -118,9 +136,9 @@ def previous_in_order(
     last = df.groupBy(*keys, bucket).agg(
         F.max_by(payload, F.struct(*order)).alias("__last")
     )
-    carried = _exclusive_prefix(last, keys, bucket, "__last", "last", "__prev_bucket")
+    carried = _exclusive_prefix(last, keys, bucket, "__last", "last", "__prev_bucket", null_safe)
 
-    joined = _join_on(rows, carried, [*keys, bucket], "left")
+    joined = _join_on(rows, carried, [*keys, bucket], "left", null_safe)
     return joined.withColumn(out, F.coalesce("__prev_in", "__prev_bucket")).drop(
         "__prev_in", "__prev_bucket"
     )
@@ -132,6 +150,7 @@ def running_count(
     order_cols: Sequence[str],
     bucket: str = "_bucket",
     out: str = "_running",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Add ``out``: 1, 2, ... per key in ``order_cols`` order (ties by order)."""
     keys = list(keys)
@@ -139,8 +158,8 @@ def running_count(
     rows = df.withColumn("__rn", F.row_number().over(in_bucket))
 
     counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    before = _exclusive_prefix(counts, keys, bucket, "__n", "sum", "__before")
-    joined = _join_on(rows, before, [*keys, bucket], "left")
+    before = _exclusive_prefix(counts, keys, bucket, "__n", "sum", "__before", null_safe)
+    joined = _join_on(rows, before, [*keys, bucket], "left", null_safe)
     return joined.withColumn(out, (F.col("__before") + F.col("__rn")).cast("bigint")).drop(
         "__rn", "__before"
     )
@@ -154,6 +173,7 @@ def running_max(
     bucket: str = "_bucket",
     strict: bool = True,
     out: str = "_running_max",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among the key's rows ordered up to this one.
 
@@ -169,8 +189,8 @@ def running_max(
     rows = df.withColumn("__max_in", F.max(value).over(frame))
 
     maxima = df.groupBy(*keys, bucket).agg(F.max(value).alias("__bmax"))
-    before = _exclusive_prefix(maxima, keys, bucket, "__bmax", "max", "__max_before")
-    joined = _join_on(rows, before, [*keys, bucket], "left")
+    before = _exclusive_prefix(maxima, keys, bucket, "__bmax", "max", "__max_before", null_safe)
+    joined = _join_on(rows, before, [*keys, bucket], "left", null_safe)
     return joined.withColumn(out, F.greatest("__max_in", "__max_before")).drop(
         "__max_in", "__max_before"
     )

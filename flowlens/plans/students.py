@@ -22,6 +22,7 @@ TABLE = "students"
 TOPIC = "student_log"
 STUDENT_COLUMNS = ["id", "name", "password", "age"]
 _LONG_MAX = 9223372036854775807
+_FIRST_BUCKET = -(2 ** 62)
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +145,8 @@ def student_change_history(spark: SparkSession, folder: str, bucket_us: int = 24
     id with a flood of messages is still spread over tasks.
     """
     rows = _table_then_messages(spark, folder).withColumn("__t", F.unix_micros("timestamp"))
-    rows = with_bucket(rows, "__t", bucket_us, "__b")
+    # Table rows have no time; they sit in a bucket before every message.
+    rows = with_bucket(rows, "__t", bucket_us, "__b").fillna({"__b": _FIRST_BUCKET})
     order = ["__src", "__t", "partition", "offset"]
     rows = previous_in_order(rows, ["id"], order, ["name", "password", "age"], bucket="__b", out="__p")
     p = F.col("__p")

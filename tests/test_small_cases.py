@@ -92,7 +92,7 @@ def test_late_rows_window_end_equal_to_watermark_is_late(spark):
 def test_running_count_crosses_buckets(spark):
     rows = [("a", t) for t in [5, 1, 3, 2_000_000, 7_000_001, 3]] + [("b", 4), (None, 1), (None, 9)]
     df = with_bucket(spark.createDataFrame(rows, "k string, t long"), "t", 1_000_000)
-    out = running_count(df, ["k"], ["t"], out="n").collect()
+    out = running_count(df, ["k"], ["t"], out="n", null_safe=True).collect()
     by_key = {}
     for r in out:
         by_key.setdefault(r.k, []).append((r.t, r.n))
