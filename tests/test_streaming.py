@@ -204,3 +204,30 @@ def test_alert_stream_sees_a_rule_edit_between_batches(spark, workdir):
                                          lambda: spark.read.parquet(rules_dir), out, ckpt, refresh_s=0), 300)
     got = sorted((r.offset, r.threshold) for r in spark.read.parquet(out).collect())
     assert got == [(0, 80.0), (2, 70.0), (3, 70.0)]
+
+
+def test_sequence_stream_resumes_after_a_restart(spark, workdir):
+    from flowlens.sources.sequence import sequence_batch, sequence_stream
+
+    out, ckpt = f"{workdir}/seq", f"{workdir}/ckpt"
+
+    def run():
+        q = (sequence_stream(spark, rows_per_batch=7, limit=30).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        run_until_drained(q, 300)
+
+    run()
+    first = spark.read.parquet(out).count()
+    run()
+    got = sorted(r.n for r in spark.read.parquet(out).collect())
+    assert first > 0 and got == list(range(len(got))) and len(got) <= 30
+    assert [r.n for r in sequence_batch(spark, 5).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_key_by_puts_each_key_in_one_task(spark):
+    from flowlens.operators.keying import key_by, placement
+
+    df = spark.range(0, 1000).select((F.col("id") % 7).alias("k"), "id").repartition(8)
+    assert placement(df, ["k"]).filter("tasks > 1").count() > 0
+    keyed = placement(key_by(df, ["k"], 5), ["k"]).collect()
+    assert all(r.tasks == 1 for r in keyed) and sum(r.rows for r in keyed) == 1000
