@@ -91,3 +91,44 @@ SELECT decode(value) AS app_id, count(*) AS pv FROM page_view_log WHERE value IS
 LINES_TO_CUSTOM_SINK_JOB_SQL = """
 SELECT value || ' 5' AS line FROM text_feed
 """
+
+
+def sensor_window_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900) -> DataFrame:
+    """Sensor window means appended by the watermarked stream (Spark's micro-batch watermark).
+
+    Returns the windows the stream has emitted once everything available is
+    read; windows within the watermark delay of the newest reading are still
+    open and absent.
+    """
+    from flowlens.streaming import sensors as sensor_stream
+
+    dirs = JobFolders.fresh(spark, "sensor-windows")
+    q = sensor_stream.start_sensor_window_stream(spark, stream_table(spark, folder, "sensor_readings"),
+                                                 dirs.table("windows"), dirs.checkpoint)
+    run_until_drained(q, timeout_s)
+    return spark.read.parquet(dirs.table("windows"))
+
+
+def visit_dedup_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900,
+                           delay: str = "1 hour") -> DataFrame:
+    """Visits accepted by the stateful 36-hour dedup stream, read back from its sink."""
+    from flowlens.plans.visits import decode_messages
+    from flowlens.streaming import visits as visit_stream
+
+    dirs = JobFolders.fresh(spark, "visit-dedup")
+    decoded = decode_messages(stream_topic_dump(spark, folder, "visit_log")).filter("valid")
+    valid = decoded.select("partition", "offset", "timestamp", "id", "date", "pageId", "userId", "url")
+    q = visit_stream.start_visit_dedup_stream(spark, valid, dirs.table("accepted"), dirs.checkpoint, delay=delay)
+    run_until_drained(q, timeout_s)
+    return spark.read.parquet(dirs.table("accepted"))
+
+
+def text_feed_word_count_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900) -> DataFrame:
+    """Hourly word counts kept up to date by the streaming word count, read from its keyed table."""
+    from flowlens.streaming import words as word_stream
+
+    dirs = JobFolders.fresh(spark, "hourly-words")
+    table = KeyedTable(spark, dirs.table("counts"), ["window_start", "token"])
+    q = word_stream.start_word_count_stream(spark, stream_table(spark, folder, "text_feed"), table, dirs.checkpoint)
+    run_until_drained(q, timeout_s)
+    return table.read().select("window_start", "window_end", "token", "count")

@@ -26,7 +26,8 @@ def stream_table(
 
     A folder ``<name>.parquet/`` is watched directly.  A single-file table is
     read by watching ``folder`` with a glob filter, because the file source
-    only watches folders.
+    only watches folders.  The folder check uses the local file system, so
+    tables on remote storage should be folders passed as such.
     """
     import os
 
@@ -39,3 +40,15 @@ def stream_table(
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New text files in ``folder`` as a stream of lines (column ``value``).
+
+    A folder replaces a socket as the line source: it is read in parallel and
+    replays after a restart from the checkpointed file list.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder)
