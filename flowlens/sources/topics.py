@@ -39,10 +39,12 @@ def spread(df: DataFrame) -> DataFrame:
     many splits and is left alone; a dump of a few big row groups would
     otherwise be decoded by a handful of tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view (e.g. a Spark Connect session): leave the plan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_dump(spark: SparkSession, folder: str, name: str) -> DataFrame:
