@@ -7,13 +7,14 @@ JSON ``{"id", "date", "pageId", "userId", "url"}``.  Message order is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import VISIT_FIELDS, decode_once, encode_visit, visit_from_variant
 from flowlens.functions.timecols import US_PER_SECOND, utc_day, utc_yyyymmdd
 from flowlens.operators.dedup import accept_with_ttl, first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
+from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.sessions import assign_sessions
 from flowlens.session import fresh_folder
 from flowlens.sinks import topic_folder
@@ -188,13 +189,14 @@ FROM f WHERE date IS NOT NULL AND pageId IS NOT NULL GROUP BY 1, 2
 def visit_top_pages_daily(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Top ``top`` pages per visit date by distinct visits (ties: smaller page first).
 
-    Ranking runs over the per-(date, page) counts, one row per page and
-    date, so a busy date costs as many rows as it has pages.
+    Ranking runs over the per-(date, page) counts in two phases (see
+    :mod:`flowlens.operators.ranking`), so a date with very many pages is
+    still ranked by many tasks.
     """
     counts = daily_page_visits(_first_visits(spark, folder))
-    w = Window.partitionBy("date").orderBy(F.col("visits").desc(), F.col("pageId").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= top).select("date", "rank", "pageId", "visits")
+    ranked = top_n_per_group(counts, ["date"], [F.col("visits").desc(), F.col("pageId").asc()], top,
+                             salt_of="pageId")
+    return ranked.select("date", F.col("rank").cast("int").alias("rank"), "pageId", "visits")
 
 
 VISIT_TOP_PAGES_DAILY_SQL = _VISIT_DECODE_CTE + """

@@ -45,3 +45,18 @@ def test_lateness_with_a_bulk_arrival_instant(spark):
     expected = rows.filter((F.col("arrived_at") == F.lit(later))
                            & ((F.col("timestamp") - F.pmod("timestamp", F.lit(1000)) + 1000) <= 89970 - 5000)).count()
     assert late_later == expected > 0
+
+
+def test_top_n_per_group_matches_a_full_sort(spark):
+    from flowlens.operators.ranking import top_n_per_group
+
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") < 4000, F.lit("big")).otherwise(F.lit("small")).alias("g"),
+        F.col("id").alias("member"), (F.col("id") % 37).alias("score"),
+    )
+    order = [F.col("score").desc(), F.col("member").asc()]
+    got = {(r.g, r.rank): r.member for r in top_n_per_group(df, ["g"], order, 10, salt_of="member", salts=16).collect()}
+    rows = df.collect()
+    for g in ("big", "small"):
+        members = sorted((r for r in rows if r.g == g), key=lambda r: (-r.score, r.member))[:10]
+        assert [got[(g, i + 1)] for i in range(10)] == [r.member for r in members]
