@@ -55,7 +55,7 @@ def iterate_until(a: Column, b: Column, bound: int = DEFAULT_BOUND,
     )
 
 
-def one_step_as_written(a: Column, b: Column, bound: int = DEFAULT_BOUND) -> Column:
+def widening_step(a: Column, b: Column, bound: int = DEFAULT_BOUND) -> Column:
     """The single widening step ``(a, b) -> (b, a + b, a + 1)`` with its routing tag.
 
     ``tag`` is ``iterate`` while both new values are below ``bound``, else

@@ -7,7 +7,7 @@ whose ``lower`` maps ``İ`` to a bare ``i``.
 
 Input: ``poems(poem_id, title, lines array<string>)``.  Tokens are the
 non-empty pieces of a lower-cased line split at ASCII non-word runs
-(``\\W+``); the reference-compatible variant splits at word runs instead.
+(``\\W+``); a second variant splits at word runs instead and keeps the separators.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ SELECT token, 1 AS n FROM t WHERE length(token) > 0
 
 
 def poem_tokens_as_written(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The pieces between words (split at word runs), as the original job emitted them."""
+    """The pieces between words: lines split at word runs, keeping spaces and punctuation."""
     return token_pairs(verse_lines(spark, folder), WORD_RUNS, suffix)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.recurrence import DEFAULT_BOUND, DEFAULT_MAX_STEPS, iterate_until, one_step_as_written
+from flowlens.functions.recurrence import DEFAULT_BOUND, DEFAULT_MAX_STEPS, iterate_until, widening_step
 from flowlens.sources.tables import read_table
 
 TABLE = "seed_pairs"
@@ -39,9 +39,9 @@ FROM s LEFT JOIN fin USING (rid)
 
 
 def recurrence_step_as_written(spark: SparkSession, folder: str, bound: int = DEFAULT_BOUND) -> DataFrame:
-    """The single step the original job performed, with its routing tag."""
+    """One widening step ``(a, b) -> (b, a + b, a + 1)`` per seed, with its routing tag, no loop."""
     seeds = read_table(spark, folder, TABLE).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    s = one_step_as_written(F.col("a"), F.col("b"), bound)
+    s = widening_step(F.col("a"), F.col("b"), bound)
     return seeds.select("a", "b", s.alias("__s")).select(
         "a", "b", "__s.x", "__s.y", "__s.steps", "__s.tag"
     )

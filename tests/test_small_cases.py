@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import decode_metric, decode_student, decode_visit, encode_metric
-from flowlens.functions.recurrence import iterate_until, one_step_as_written
+from flowlens.functions.recurrence import iterate_until, widening_step
 from flowlens.functions.temperature import to_celsius, to_fahrenheit
 from flowlens.functions.text import WORD_RUNS, explode_tokens
 from flowlens.operators.dedup import accept_with_ttl, first_per_key
@@ -187,7 +187,7 @@ def test_recurrence_examples(spark):
 def test_recurrence_law_over_all_small_seeds(spark):
     grid = spark.range(1, 50).select(F.col("id").cast("int").alias("a")).crossJoin(
         spark.range(1, 50).select(F.col("id").cast("int").alias("b")))
-    r = grid.select(iterate_until(F.col("a"), F.col("b")).alias("r"), one_step_as_written(F.col("a"), F.col("b")).alias("s"))
+    r = grid.select(iterate_until(F.col("a"), F.col("b")).alias("r"), widening_step(F.col("a"), F.col("b")).alias("s"))
     agg = r.agg(F.sum("r.steps").alias("steps"), F.count_if(F.col("s.tag") == "output").alias("out"),
                 F.count_if(~F.col("r.finished")).alias("unfinished")).collect()[0]
     assert (agg.steps, agg.out, agg.unfinished) == (7855, 0, 0)
@@ -195,7 +195,7 @@ def test_recurrence_law_over_all_small_seeds(spark):
 
 def test_step_as_written(spark):
     row = spark.createDataFrame([(10, 20)], "a int, b int").select(
-        one_step_as_written(F.col("a"), F.col("b")).alias("s")).collect()[0].s
+        widening_step(F.col("a"), F.col("b")).alias("s")).collect()[0].s
     assert (row.x, row.y, row.steps, row.tag) == (20, 30, 11, "iterate")
 
 
