@@ -132,3 +132,15 @@ def text_feed_word_count_stream_job(spark: SparkSession, folder: str, timeout_s:
     q = word_stream.start_word_count_stream(spark, stream_table(spark, folder, "text_feed"), table, dirs.checkpoint)
     run_until_drained(q, timeout_s)
     return table.read().select("window_start", "window_end", "token", "count")
+
+
+def metric_alert_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900) -> DataFrame:
+    """Threshold alerts from the metric stream matched against the reloaded rule table."""
+    from flowlens.streaming import alerts as alert_stream
+
+    dirs = JobFolders.fresh(spark, "metric-alerts")
+    q = alert_stream.start_alert_stream(
+        spark, stream_topic_dump(spark, folder, "metric_log"),
+        lambda: read_table(spark, folder, "rule_history"), dirs.table("alerts"), dirs.checkpoint)
+    run_until_drained(q, timeout_s)
+    return spark.read.parquet(dirs.table("alerts"))

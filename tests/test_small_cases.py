@@ -193,7 +193,7 @@ def test_recurrence_law_over_all_small_seeds(spark):
     assert (agg.steps, agg.out, agg.unfinished) == (7855, 0, 0)
 
 
-def test_step_as_written(spark):
+def test_widening_step(spark):
     row = spark.createDataFrame([(10, 20)], "a int, b int").select(
         widening_step(F.col("a"), F.col("b")).alias("s")).collect()[0].s
     assert (row.x, row.y, row.steps, row.tag) == (20, 30, 11, "iterate")

@@ -41,3 +41,10 @@ def test_sensor_stream_emits_closed_windows(spark, sf001):
     newest = spark.read.parquet(f"{sf001}/sensor_readings.parquet").agg(F.max("timestamp")).collect()[0][0]
     assert got.count() > 0
     assert got.filter(F.col("timestamp") > newest - 5000).count() == 0
+
+
+def test_alert_stream_equals_batch_alerts(spark, sf001):
+    from flowlens.plans import rules
+
+    assert_same_rows(jobs.metric_alert_stream_job(spark, sf001).toPandas(),
+                     rules.metric_threshold_alerts(spark, sf001).toPandas())
