@@ -143,4 +143,5 @@ def metric_alert_stream_job(spark: SparkSession, folder: str, timeout_s: float =
         spark, stream_topic_dump(spark, folder, "metric_log"),
         lambda: read_table(spark, folder, "rule_history"), dirs.table("alerts"), dirs.checkpoint)
     run_until_drained(q, timeout_s)
-    return spark.read.parquet(dirs.table("alerts"))
+    return spark.read.parquet(dirs.table("alerts")).select(
+        "partition", "offset", "rule_id", "level", "host_ip", "field", "value", "threshold")
