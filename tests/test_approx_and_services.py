@@ -191,3 +191,22 @@ def test_jdbc_and_kafka_options():
     k = kafka_options("broker:9092", "visits", consumer_properties={"group.id": "g", "auto.offset.reset": "latest",
                                                                     "max.poll.records": "500"})
     assert k["kafka.max.poll.records"] == "500" and "kafka.group.id" not in k and "kafka.auto.offset.reset" not in k
+
+
+def test_strict_visit_decoding_fails_on_malformed_messages(spark, sf001):
+    with pytest.raises(Exception, match="malformed visit message"):
+        visits.visit_decode(spark, sf001, mode="FAILFAST").write.format("noop").mode("overwrite").save()
+    clean = visits.visit_decode(spark, sf001, mode="FAILFAST")
+    assert clean.columns == visits.visit_decode(spark, sf001).columns
+
+
+def test_keyed_table_compaction_keeps_the_current_rows(spark, workdir):
+    from flowlens.sinks.keyed_table import KeyedTable
+
+    table = KeyedTable(spark, f"{workdir}/kt", ["k"])
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    table.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    table.compact(2)
+    current = spark.read.parquet(f"{workdir}/kt/batch_id=2")
+    assert sorted(map(tuple, current.collect())) == [("a", 2), ("b", 1)]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1)]
