@@ -53,7 +53,7 @@ def _by_key(keys: Sequence[str], *cols: str) -> Window:
     return Window.partitionBy(*parts)
 
 
-def _exclusive_prefix(summary: DataFrame, keys: Sequence[str], bucket: str, value: str, kind: str,
+def exclusive_prefix(summary: DataFrame, keys: Sequence[str], bucket: str, value: str, kind: str,
                       out: str, null_safe: bool = False) -> DataFrame:
     """For each (key, bucket) row, combine ``value`` over the key's earlier buckets.
 
@@ -136,7 +136,7 @@ def previous_in_order(
     last = df.groupBy(*keys, bucket).agg(
         F.max_by(payload, F.struct(*order)).alias("__last")
     )
-    carried = _exclusive_prefix(last, keys, bucket, "__last", "last", "__prev_bucket", null_safe)
+    carried = exclusive_prefix(last, keys, bucket, "__last", "last", "__prev_bucket", null_safe)
 
     joined = _join_on(rows, carried, [*keys, bucket], "left", null_safe)
     return joined.withColumn(out, F.coalesce("__prev_in", "__prev_bucket")).drop(
@@ -158,7 +158,7 @@ def running_count(
     rows = df.withColumn("__rn", F.row_number().over(in_bucket))
 
     counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    before = _exclusive_prefix(counts, keys, bucket, "__n", "sum", "__before", null_safe)
+    before = exclusive_prefix(counts, keys, bucket, "__n", "sum", "__before", null_safe)
     joined = _join_on(rows, before, [*keys, bucket], "left", null_safe)
     return joined.withColumn(out, (F.col("__before") + F.col("__rn")).cast("bigint")).drop(
         "__rn", "__before"
@@ -189,7 +189,7 @@ def running_max(
     rows = df.withColumn("__max_in", F.max(value).over(frame))
 
     maxima = df.groupBy(*keys, bucket).agg(F.max(value).alias("__bmax"))
-    before = _exclusive_prefix(maxima, keys, bucket, "__bmax", "max", "__max_before", null_safe)
+    before = exclusive_prefix(maxima, keys, bucket, "__bmax", "max", "__max_before", null_safe)
     joined = _join_on(rows, before, [*keys, bucket], "left", null_safe)
     return joined.withColumn(out, F.greatest("__max_in", "__max_before")).drop(
         "__max_in", "__max_before"
