@@ -231,3 +231,31 @@ def test_key_by_puts_each_key_in_one_task(spark):
     assert placement(df, ["k"]).filter("tasks > 1").count() > 0
     keyed = placement(key_by(df, ["k"], 5), ["k"]).collect()
     assert all(r.tasks == 1 for r in keyed) and sum(r.rows for r in keyed) == 1000
+
+
+def test_page_view_totals_are_exact_after_a_failure_past_the_sink(spark, workdir):
+    src, ckpt = f"{workdir}/src", f"{workdir}/ckpt"
+
+    class FailOnceAfterWrite(KeyedTable):
+        """Writes the batch, then fails once, as a crash right after the sink would."""
+
+        failed = False
+
+        def upsert(self, df, batch_id):
+            super().upsert(df, batch_id)
+            if batch_id == 1 and not FailOnceAfterWrite.failed:
+                FailOnceAfterWrite.failed = True
+                raise RuntimeError("crash after the sink wrote")
+
+    table = FailOnceAfterWrite(spark, f"{workdir}/totals", ["app_id"])
+    _write_messages(spark, src, "b0", [(0, 0, _t(0), "a"), (0, 1, _t(1), "b")])
+    _write_messages(spark, src, "b1", [(0, 2, _t(2), "a"), (0, 3, _t(3), "a")])
+    q = pv_stream.start_page_view_stream(spark, _message_stream(spark, src), table, ckpt)
+    try:
+        run_until_drained(q, 300)
+    except Exception:
+        pass
+    assert FailOnceAfterWrite.failed
+    q = pv_stream.start_page_view_stream(spark, _message_stream(spark, src), table, ckpt)
+    run_until_drained(q, 300)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 1)]
