@@ -259,3 +259,30 @@ def test_page_view_totals_are_exact_after_a_failure_past_the_sink(spark, workdir
     q = pv_stream.start_page_view_stream(spark, _message_stream(spark, src), table, ckpt)
     run_until_drained(q, 300)
     assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 1)]
+
+
+def test_sensor_stream_resumes_without_double_counting(spark, workdir):
+    from flowlens.streaming.sensors import start_sensor_window_stream
+
+    src, out, ckpt = f"{workdir}/readings", f"{workdir}/windows", f"{workdir}/ckpt"
+
+    def batch(name, rows):
+        spark.createDataFrame([(i, t, c, _t(0)) for i, t, c in rows], SENSOR_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{src}/{name}")
+
+    def stream():
+        return (spark.readStream.schema(SENSOR_SCHEMA).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", "true").parquet(src))
+
+    batch("b0", [("s", 1000, 32.0), ("s", 1500, 212.0), ("s", 3000, 50.0)])
+    batch("b1", [("s", 20000, 68.0)])
+    run_until_drained(start_sensor_window_stream(spark, stream(), out, ckpt), 300)
+    first = sorted((r.timestamp, r.temperature) for r in spark.read.parquet(out).collect())
+    batch("b2", [("s", 40000, 68.0)])
+    run_until_drained(start_sensor_window_stream(spark, stream(), out, ckpt), 300)
+    second = sorted((r.timestamp, r.temperature) for r in spark.read.parquet(out).collect())
+    assert set(first) <= set(second)
+    ends = [t for t, _ in second]
+    assert len(ends) == len(set(ends))            # each window written once
+    assert (2000, 50.0) in second and (4000, 10.0) in second and (21000, 20.0) in second
+    assert all(t <= 40000 - 5000 for t in ends)    # windows inside the delay stay open
