@@ -319,3 +319,30 @@ s AS (SELECT id, avg(c) AS m, stddev_pop(c) AS sd FROM d GROUP BY id)
 SELECT d.id, d."timestamp", d.arrived_at, d.c AS temperature_c, (d.c - s.m) / s.sd AS z
 FROM d JOIN s USING (id) WHERE s.sd > 0 AND abs(d.c - s.m) > 3 * s.sd
 """
+
+
+def sensor_arrival_delays(spark: SparkSession, folder: str, late_after_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per sensor and UTC day of event time: how late readings land.
+
+    ``delay_ms`` is arrival minus event time.  Reports rows, rows later than
+    ``late_after_ms`` (what a watermark of that delay would risk dropping),
+    and the mean and largest delay: the evidence for choosing the delay.
+    One partial aggregation.
+    """
+    df = readings(spark, folder)
+    delay = (F.unix_micros("arrived_at") - F.col("timestamp") * F.lit(1000)) / F.lit(1000.0)
+    return df.groupBy("id", utc_day_of_ms("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > F.lit(float(late_after_ms))).alias("late"),
+        F.avg(delay).alias("mean_delay_ms"),
+        F.max(delay).alias("max_delay_ms"),
+    )
+
+
+SENSOR_ARRIVAL_DELAYS_SQL = """
+WITH d AS (SELECT id, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day,
+                  (epoch_us(arrived_at) - "timestamp" * 1000) / 1000.0 AS delay FROM sensor_readings)
+SELECT id, day, count(*) AS rows, count(*) FILTER (WHERE delay > 5000) AS late,
+       avg(delay) AS mean_delay_ms, max(delay) AS max_delay_ms
+FROM d GROUP BY 1, 2
+"""

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.json_records import decode_once, student_from_variant
-from flowlens.functions.timecols import US_PER_SECOND
+from flowlens.functions.json_records import (
+    STUDENT_TEXT_LIMIT, decode_once, is_integer, is_object, json_type, student_from_variant,
+)
+from flowlens.functions.timecols import US_PER_SECOND, utc_day
 from flowlens.operators.dedup import first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.sources.tables import read_table
@@ -184,3 +186,45 @@ SELECT id, "timestamp" AS valid_from,
        name, password, age
 FROM k
 """
+
+
+def _reject_reason(v):
+    """Why a student message cannot go into the table (null when it can)."""
+    def text_ok(path):
+        t = json_type(v, path)
+        return (t.isNull() | t.isin("VOID", "NULL")
+                | ((t == F.lit("STRING")) & (F.char_length(F.variant_get(v, path, "string")) <= STUDENT_TEXT_LIMIT)))
+
+    id_ok = is_integer(v, "$.id") & (F.coalesce(F.try_variant_get(v, "$.id", "bigint"), F.lit(0)) >= 1)
+    return F.struct(
+        F.when(v.isNull() | ~is_object(v), F.lit("not a JSON object"))
+         .when(~id_ok, F.lit("id missing or not a positive integer"))
+         .when(~text_ok("$.name"), F.lit("name not text of at most 25 characters"))
+         .when(~text_ok("$.password"), F.lit("password not text of at most 25 characters"))
+         .alias("reason")
+    )
+
+
+def student_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected student messages per UTC day of message time and reason (first failing check)."""
+    df = read_topic_dump(spark, folder, TOPIC).withColumn("text", message_text("value"))
+    decoded = decode_once(df, "text", _reject_reason, ["timestamp"])
+    rejected = decoded.filter(F.col("reason").isNotNull())
+    return rejected.groupBy(utc_day("timestamp").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+STUDENT_REJECT_REASONS_SQL = _STUDENT_DECODE_CTE + """
+, r AS (SELECT CAST(m."timestamp" AS DATE) AS day,
+               CASE WHEN json_type(j.j) IS DISTINCT FROM 'OBJECT' THEN 'not a JSON object'
+                    WHEN NOT coalesce(t.id_t IN ('UBIGINT', 'BIGINT') AND TRY_CAST(t.j->>'$.id' AS BIGINT) >= 1, false)
+                      THEN 'id missing or not a positive integer'
+                    WHEN NOT (t.name_t IS NULL OR t.name_t = 'NULL' OR (t.name_t = 'VARCHAR' AND length(t.j->>'$.name') <= 25))
+                      THEN 'name not text of at most 25 characters'
+                    WHEN NOT (t.pw_t IS NULL OR t.pw_t = 'NULL' OR (t.pw_t = 'VARCHAR' AND length(t.j->>'$.password') <= 25))
+                      THEN 'password not text of at most 25 characters'
+               END AS reason
+        FROM m JOIN j USING (partition, "offset") JOIN t USING (partition, "offset"))
+SELECT day, reason, count(*) AS messages FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
