@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import decode_metric, decode_student, decode_visit, encode_metric
