@@ -15,6 +15,7 @@ from flowlens.functions.json_records import decode_once, encode_metric, metric_f
 from flowlens.operators.clustering import cluster_hosts, host_profiles
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, US_PER_SECOND, window_start
 from flowlens.operators.ordered import previous_in_order, with_bucket
+from flowlens.session import materialize
 from flowlens.sources.topics import message_text, read_topic_dump
 
 TOPIC = "metric_log"
@@ -159,7 +160,7 @@ def metric_silent_hosts(spark: SparkSession, folder: str, silence_us: int = SILE
     m = valid_metrics(spark, folder).select(
         F.col("tags")["host_ip"].alias("host_ip"), "timestamp", "partition", "offset"
     ).filter(F.col("host_ip").isNotNull())
-    m = m.withColumn("__t", F.unix_micros("timestamp"))
+    m = materialize(m.withColumn("__t", F.unix_micros("timestamp")))
     m = with_bucket(m, "__t", 3600 * US_PER_SECOND)
     m = previous_in_order(m, ["host_ip"], ["__t", "partition", "offset"], ["__t"], out="__prev")
     gaps = m.filter(F.col("__t") - F.col("__prev.__t") >= F.lit(silence_us))

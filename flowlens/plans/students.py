@@ -17,6 +17,7 @@ from flowlens.functions.json_records import (
 from flowlens.functions.timecols import US_PER_SECOND, utc_day
 from flowlens.operators.dedup import first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
+from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 from flowlens.sources.topics import message_text, read_topic_dump
 
@@ -146,7 +147,7 @@ def student_change_history(spark: SparkSession, folder: str, bucket_us: int = 24
     Previous and next rows come from the time-bucketed helpers, so a student
     id with a flood of messages is still spread over tasks.
     """
-    rows = _table_then_messages(spark, folder).withColumn("__t", F.unix_micros("timestamp"))
+    rows = materialize(_table_then_messages(spark, folder).withColumn("__t", F.unix_micros("timestamp")))
     # Table rows have no time; they sit in a bucket before every message.
     rows = with_bucket(rows, "__t", bucket_us, "__b").fillna({"__b": _FIRST_BUCKET})
     order = ["__src", "__t", "partition", "offset"]

@@ -16,7 +16,7 @@ from flowlens.operators.dedup import accept_with_ttl, first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.sessions import assign_sessions
-from flowlens.session import fresh_folder
+from flowlens.session import fresh_folder, materialize
 from flowlens.sinks import topic_folder
 from flowlens.sources.topics import message_text, read_topic_dump
 
@@ -221,7 +221,7 @@ def visit_daily_users_approx(spark: SparkSession, folder: str, rsd: float = 0.01
 def visit_user_sessions(spark: SparkSession, folder: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Each user's visits grouped into sessions split by 30 minutes of inactivity."""
     first = _first_visits(spark, folder).filter(F.col("userId").isNotNull())
-    first = first.withColumn("__t", F.unix_micros("timestamp"))
+    first = materialize(first.select("userId", "pageId", F.unix_micros("timestamp").alias("__t")))
     rows = assign_sessions(first, ["userId"], "__t", gap_us, bucket_width=3600 * US_PER_SECOND)
     grouped = rows.groupBy("userId", "session_start").agg(
         F.max("__t").alias("__last"),
@@ -327,8 +327,8 @@ def visit_repeat_delays(spark: SparkSession, folder: str) -> DataFrame:
     previous message comes from the time-bucketed helper, so an id repeated
     very often is still spread over tasks.
     """
-    v = valid_visits(spark, folder).withColumn("__t", F.unix_micros("timestamp"))
-    v = with_bucket(v, "__t", 6 * 3600 * US_PER_SECOND)
+    v = valid_visits(spark, folder).select("id", "partition", "offset", F.unix_micros("timestamp").alias("__t"))
+    v = with_bucket(materialize(v), "__t", 6 * 3600 * US_PER_SECOND)
     v = previous_in_order(v, ["id"], ["__t", "partition", "offset"], ["__t"], out="__p")
     repeats = v.filter(F.col("__p").isNotNull())
     hours = F.floor((F.col("__t") - F.col("__p.__t")) / F.lit(3600 * US_PER_SECOND)).cast("int")

@@ -79,3 +79,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the copy.
+
+    Used before an operator that reads its input more than once (a window
+    branch and a summary branch), when the input is costly to recompute
+    (JSON decoding, a shuffle): it is computed once, and a lost executor
+    re-reads the copy instead of recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
