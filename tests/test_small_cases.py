@@ -201,6 +201,7 @@ def test_widening_step(spark):
 # ------------------------------------------------------------------ JSON
 
 def test_visit_decoding_rules(spark):
+    # Made-up messages for the test, some deliberately corrupted.
     texts = ['{"id":"a","pageId":79,"userId":"7","date":"20260301","url":"url/79","x":1}',
              '{"id":"b","pageId":"79","userId":7}', '{bad', '', None, '[1]', '{"id":5}', '{}',
              '{ "id" : "C\\u003d" , "pageId" : 79.5 }']
@@ -213,6 +214,7 @@ def test_visit_decoding_rules(spark):
 
 
 def test_metric_decoding_and_encoding(spark):
+    # Made-up metric messages for the test, one with a quoted (invalid) timestamp.
     texts = ['{"name":"mem","timestamp":1772535384015,"field":{"a":90.0,"b":"x","c":1,"d":null},'
              '"tags":{"host_ip":"10.0.0.1","cluster":"edge\\u003d0","n":2}}',
              '{"name":"mem","timestamp":"1772535384015"}', '{"name":"cpu","timestamp":1,"field":5}']
@@ -230,6 +232,7 @@ def test_metric_decoding_and_encoding(spark):
 
 
 def test_student_decoding_rules(spark):
+    # Made-up student records for the test (the passwords are not real).
     texts = ['{"id":3,"name":null,"password":"p","age":"20"}', '{"id":"3"}', '{"id":0}',
              '{"id":4,"name":"' + "x" * 26 + '"}', '{"id":5,"name":5}', '{"id":6,"email":"e"}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -239,6 +242,7 @@ def test_student_decoding_rules(spark):
 
 
 def test_record_line_writes_nulls(spark):
+    # A made-up student row; "pw" is not a real password.
     df = spark.createDataFrame([(1, None, "pw", None)], "id long, name string, password string, age int")
     assert df.select(record_line().alias("l")).collect()[0].l == "Student(1,null,pw,null)"
 

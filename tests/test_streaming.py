@@ -72,6 +72,7 @@ def test_keyed_table_replay_and_order_guard(spark, workdir):
 
 def test_metric_ingest_writes_each_message_once(spark, workdir):
     src, ckpt = f"{workdir}/src", f"{workdir}/ckpt"
+    # Made-up metric messages for the test; "{bad" is deliberately corrupted.
     good = '{"name":"mem","timestamp":1000,"field":{"used_percent":90},"tags":{"host_ip":"h"}}'
     _write_messages(spark, src, "b0", [(0, 0, _t(0), good), (0, 1, _t(1), "{bad")])
     events, quarantine = f"{workdir}/events", f"{workdir}/quarantine"
