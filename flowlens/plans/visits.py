@@ -250,9 +250,12 @@ FROM s GROUP BY userId, sn
 """
 
 
-def accepted_visits(spark: SparkSession, folder: str, ttl_us: int = TTL_US) -> DataFrame:
+def accepted_visits(spark: SparkSession, folder: str, ttl_us: int = TTL_US,
+                    decoded: DataFrame | None = None) -> DataFrame:
     """Valid visits accepted by the expiring first-seen rule (36 h by default)."""
-    v = valid_visits(spark, folder).withColumn("__t", F.unix_micros("timestamp"))
+    d = decoded if decoded is not None else decode_messages(messages(spark, folder))
+    v = d.filter("valid").select("partition", "offset", "timestamp", *VISIT_FIELDS)
+    v = v.withColumn("__t", F.unix_micros("timestamp"))
     accepted = accept_with_ttl(v, "id", "__t", ["__t", "partition", "offset"], ttl_us)
     return accepted.drop("__t")
 
@@ -268,14 +271,19 @@ def visit_dedup_ttl_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_dedup_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily message counts: all, malformed, valid, accepted (36 h rule), repeats."""
-    d = decode_messages(messages(spark, folder))
+    """Daily message counts: all, malformed, valid, accepted (36 h rule), repeats.
+
+    The topic is decoded once (materialized) for both the daily totals and
+    the deduplication.
+    """
+    d = materialize(decode_messages(messages(spark, folder)).select(
+        "partition", "offset", "timestamp", "valid", *VISIT_FIELDS))
     totals = d.groupBy(utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~F.col("valid")).alias("malformed"),
         F.count_if("valid").alias("valid"),
     )
-    accepted = accepted_visits(spark, folder).groupBy(utc_day("timestamp").alias("day")).agg(
+    accepted = accepted_visits(spark, folder, decoded=d).groupBy(utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("accepted")
     )
     joined = totals.join(accepted, "day", "left")
