@@ -59,8 +59,8 @@ def lines_to_custom_sink_job(spark: SparkSession, folder: str, tag: str = "5", w
     """Feed lines written as ``line + ' ' + tag`` by parallel custom writers, read back."""
     dirs = JobFolders.fresh(spark, "tagged-lines")
     out = dirs.table("lines")
-    q = lines_stream.start_tagged_lines_stream(spark, stream_table(spark, folder, "text_feed"), tag, out,
-                                               dirs.checkpoint, writers)
+    feed = stream_table(spark, folder, "text_feed", schema="received_at timestamp, value string")
+    q = lines_stream.start_tagged_lines_stream(spark, feed, tag, out, dirs.checkpoint, writers)
     run_until_drained(q, timeout_s)
     return text_lines.read_lines(spark, out)
 
@@ -103,8 +103,8 @@ def sensor_window_stream_job(spark: SparkSession, folder: str, timeout_s: float
     from flowlens.streaming import sensors as sensor_stream
 
     dirs = JobFolders.fresh(spark, "sensor-windows")
-    q = sensor_stream.start_sensor_window_stream(spark, stream_table(spark, folder, "sensor_readings"),
-                                                 dirs.table("windows"), dirs.checkpoint)
+    readings = stream_table(spark, folder, "sensor_readings", schema=sensor_stream.SENSOR_SCHEMA)
+    q = sensor_stream.start_sensor_window_stream(spark, readings, dirs.table("windows"), dirs.checkpoint)
     run_until_drained(q, timeout_s)
     return spark.read.parquet(dirs.table("windows"))
 
@@ -129,7 +129,8 @@ def text_feed_word_count_stream_job(spark: SparkSession, folder: str, timeout_s:
 
     dirs = JobFolders.fresh(spark, "hourly-words")
     table = KeyedTable(spark, dirs.table("counts"), ["window_start", "token"])
-    q = word_stream.start_word_count_stream(spark, stream_table(spark, folder, "text_feed"), table, dirs.checkpoint)
+    feed = stream_table(spark, folder, "text_feed", schema="received_at timestamp, value string")
+    q = word_stream.start_word_count_stream(spark, feed, table, dirs.checkpoint)
     run_until_drained(q, timeout_s)
     return table.read().select("window_start", "window_end", "token", "count")
 

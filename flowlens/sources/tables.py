@@ -19,7 +19,7 @@ def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read table ``name`` as a stream of new files.

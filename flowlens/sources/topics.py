@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowlens.sources.tables import read_table, stream_table
 
 MESSAGE_COLUMNS = ["partition", "offset", "timestamp", "value"]
+MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary"
 
 # Consumer settings Spark manages itself and refuses when forwarded.
 _SPARK_MANAGED_KAFKA_KEYS = {
@@ -55,8 +56,8 @@ def read_topic_dump(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_topic_dump(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a topic dump folder; offsets are tracked per file."""
-    df = stream_table(spark, folder, name, max_files_per_trigger=max_files_per_trigger)
+    """Streaming read of a topic dump folder with the fixed message schema; offsets are tracked per file."""
+    df = stream_table(spark, folder, name, schema=MESSAGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return df.select(*MESSAGE_COLUMNS)
 
 
