@@ -38,3 +38,13 @@ def start_sensor_window_stream(spark: SparkSession, readings: DataFrame, out_pat
               .option("path", out_path).option("checkpointLocation", checkpoint)
               .queryName("sensor_window_averages"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late rows the query's stateful operators dropped, summed over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

@@ -19,7 +19,7 @@ from flowlens.streaming import page_views as pv_stream
 from flowlens.streaming import students as student_stream
 from flowlens.streaming.lines import start_tagged_lines_stream
 from flowlens.streaming.runner import run_until_drained
-from flowlens.streaming.sensors import SENSOR_SCHEMA, windowed_means
+from flowlens.streaming.sensors import SENSOR_SCHEMA, rows_dropped_by_watermark, windowed_means
 from flowlens.streaming.visits import accepted_stream
 
 UTC = dt.timezone.utc
@@ -127,8 +127,10 @@ def test_sensor_stream_drops_rows_behind_the_watermark(spark, workdir):
         batch("b4", [("t", 99001, 50.0)])
         q.processAllAvailable()
         rows = {(r.id, r.timestamp): r.temperature for r in spark.table("sensor_means_test").collect()}
+        dropped = rows_dropped_by_watermark(q)
     finally:
         q.stop()
+    assert dropped >= 1  # at least the straggler at 1600 ms
     # Window [1000, 2000): 0 and 100 degrees, plus at most the first straggler (0 degrees).
     assert rows[("s", 2000)] in (50.0, 100.0 / 3)
     assert rows[("s", 3000)] == 10.0
