@@ -23,12 +23,17 @@ from flowlens.streaming import students as student_stream
 from flowlens.streaming.runner import JobFolders, run_until_drained
 
 
+def _cluster_cores(spark: SparkSession) -> int:
+    """State partitions for a new stateful stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def page_view_running_job(spark: SparkSession, folder: str, timeout_s: float = 900) -> DataFrame:
     """Running page-view totals per app, kept in a keyed table by a restartable stream."""
     dirs = JobFolders.fresh(spark, "page-view-running")
     table = KeyedTable(spark, dirs.table("totals"), ["app_id"])
     q = pv_stream.start_page_view_stream(spark, stream_topic_dump(spark, folder, "page_view_log"), table,
-                                         dirs.checkpoint)
+                                         dirs.checkpoint, state_partitions=_cluster_cores(spark))
     run_until_drained(q, timeout_s)
     return table.read()
 
@@ -104,7 +109,8 @@ def sensor_window_stream_job(spark: SparkSession, folder: str, timeout_s: float
 
     dirs = JobFolders.fresh(spark, "sensor-windows")
     readings = stream_table(spark, folder, "sensor_readings", schema=sensor_stream.SENSOR_SCHEMA)
-    q = sensor_stream.start_sensor_window_stream(spark, readings, dirs.table("windows"), dirs.checkpoint)
+    q = sensor_stream.start_sensor_window_stream(spark, readings, dirs.table("windows"), dirs.checkpoint,
+                                                 state_partitions=_cluster_cores(spark))
     run_until_drained(q, timeout_s)
     return spark.read.parquet(dirs.table("windows"))
 
@@ -118,7 +124,8 @@ def visit_dedup_stream_job(spark: SparkSession, folder: str, timeout_s: float =
     dirs = JobFolders.fresh(spark, "visit-dedup")
     decoded = decode_messages(stream_topic_dump(spark, folder, "visit_log")).filter("valid")
     valid = decoded.select("partition", "offset", "timestamp", "id", "date", "pageId", "userId", "url")
-    q = visit_stream.start_visit_dedup_stream(spark, valid, dirs.table("accepted"), dirs.checkpoint, delay=delay)
+    q = visit_stream.start_visit_dedup_stream(spark, valid, dirs.table("accepted"), dirs.checkpoint, delay=delay,
+                                              state_partitions=_cluster_cores(spark))
     run_until_drained(q, timeout_s)
     return spark.read.parquet(dirs.table("accepted"))
 
@@ -130,7 +137,8 @@ def text_feed_word_count_stream_job(spark: SparkSession, folder: str, timeout_s:
     dirs = JobFolders.fresh(spark, "hourly-words")
     table = KeyedTable(spark, dirs.table("counts"), ["window_start", "token"])
     feed = stream_table(spark, folder, "text_feed", schema="received_at timestamp, value string")
-    q = word_stream.start_word_count_stream(spark, feed, table, dirs.checkpoint)
+    q = word_stream.start_word_count_stream(spark, feed, table, dirs.checkpoint,
+                                            state_partitions=_cluster_cores(spark))
     run_until_drained(q, timeout_s)
     return table.read().select("window_start", "window_end", "token", "count")
 

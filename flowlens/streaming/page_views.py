@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.sinks.keyed_table import KeyedTable
 from flowlens.sources.topics import message_text
+from flowlens.streaming.runner import state_partitions as partitions_for_state
 
 
 def view_counts(messages: DataFrame) -> DataFrame:
@@ -24,10 +25,12 @@ def view_counts(messages: DataFrame) -> DataFrame:
 
 
 def start_page_view_stream(spark: SparkSession, messages: DataFrame, table: KeyedTable,
-                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                           checkpoint: str, trigger: dict | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Start the running page-view count over a message stream."""
     writer = (view_counts(messages).writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
               .option("checkpointLocation", checkpoint)
               .queryName("page_view_running"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with partitions_for_state(spark, state_partitions):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -9,6 +9,7 @@ exactly-once across stops and restarts.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -50,3 +51,23 @@ def run_until_drained(query: StreamingQuery, timeout_s: float = 600.0) -> None:
         raise TimeoutError(f"streaming query {query.name or query.id} did not drain within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (the shuffle
+    partitions at its first start) in its checkpoint; later restarts keep
+    it whatever the session says.  ``None`` leaves the session setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.temperature import to_celsius
+from flowlens.streaming.runner import state_partitions as partitions_for_state
 
 SENSOR_SCHEMA = "id string, timestamp bigint, temperature double, arrived_at timestamp"
 
@@ -32,12 +33,14 @@ def windowed_means(readings: DataFrame, delay: str = "5 seconds", size: str = "1
 
 
 def start_sensor_window_stream(spark: SparkSession, readings: DataFrame, out_path: str, checkpoint: str,
-                               trigger: dict | None = None, delay: str = "5 seconds") -> StreamingQuery:
+                               trigger: dict | None = None, delay: str = "5 seconds",
+                               state_partitions: int | None = None) -> StreamingQuery:
     """Append closed window means to a Parquet folder (exactly-once file sink)."""
     writer = (windowed_means(readings, delay).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint)
               .queryName("sensor_window_averages"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with partitions_for_state(spark, state_partitions):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:

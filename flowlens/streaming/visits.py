@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowlens.executor_code import ship_by_value
 from flowlens.functions.json_records import VISIT_FIELDS
+from flowlens.streaming.runner import state_partitions as partitions_for_state
 
 OUTPUT_SCHEMA = ("partition int, offset bigint, timestamp timestamp, id string, date string, "
                  "pageId int, userId string, url string")
@@ -67,9 +68,10 @@ def accepted_stream(valid_visits: DataFrame, ttl_ms: int = TTL_MS, delay: str =
 
 def start_visit_dedup_stream(spark: SparkSession, valid_visits: DataFrame, out_path: str, checkpoint: str,
                              trigger: dict | None = None, ttl_ms: int = TTL_MS,
-                             delay: str = "1 hour") -> StreamingQuery:
+                             delay: str = "1 hour", state_partitions: int | None = None) -> StreamingQuery:
     """Append accepted visits to a Parquet folder (exactly-once file sink)."""
     writer = (accepted_stream(valid_visits, ttl_ms, delay).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint)
               .queryName("visit_dedup_ttl"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with partitions_for_state(spark, state_partitions):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
