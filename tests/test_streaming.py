@@ -289,3 +289,17 @@ def test_sensor_stream_resumes_without_double_counting(spark, workdir):
     assert len(ends) == len(set(ends))            # each window written once
     assert (2000, 50.0) in second and (4000, 10.0) in second and (21000, 20.0) in second
     assert all(t <= 40000 - 5000 for t in ends)    # windows inside the delay stay open
+
+
+def test_line_folder_stream_keeps_lines_exactly(spark, workdir):
+    from flowlens.sources.tables import stream_lines
+
+    folder = f"{workdir}/lines"
+    os.makedirs(folder)
+    # Made-up feed lines for the test: a carriage return and an empty line are kept.
+    with open(f"{folder}/part-0.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("hello\na\r\n\ncafé\n")
+    q = (stream_lines(spark, folder).writeStream.format("memory").queryName("line_stream_test")
+         .option("checkpointLocation", f"{workdir}/ckpt").trigger(availableNow=True).start())
+    run_until_drained(q, 300)
+    assert sorted(r.value for r in spark.table("line_stream_test").collect()) == sorted(["hello", "a\r", "", "café"])
