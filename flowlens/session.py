@@ -81,6 +81,32 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder path for intermediate tables, removed when the session's JVM ends.
+
+    Only the path made here is registered for removal, never its parent.
+    """
+    path = fresh_folder(spark, label)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(jvm_path)
+    fs.deleteOnExit(jvm_path)
+    return path
+
+
+def stored(df, label: str):
+    """Write ``df`` once as Parquet to a scratch folder and continue from the copy.
+
+    A lost executor re-reads the copy instead of recomputing the lineage, and
+    the planner knows the copy's size, so it broadcasts it only when it is
+    below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, label)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and continue from the copy.
 
