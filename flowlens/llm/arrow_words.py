@@ -72,6 +72,20 @@ def split_words(texts: pa.Array, lower: bool = False, breaks: bytes = BREAKS) ->
     return Words(lowered(data) if lower else data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def respaced(words: Words, kept: np.ndarray, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The kept words of every text, each followed by one space, then ``spare`` more spaces; and where texts begin."""
+    starts, sizes = words.starts[kept], (words.ends - words.starts)[kept]
+    first = np.concatenate([[0], np.cumsum(kept)])[words.first]
+    text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    ends = np.cumsum(sizes + 1)
+    at = ends - sizes - 1 + spare * text_of
+    begins = np.concatenate([[0], ends])[first] + spare * np.arange(len(first))
+    out = np.full(int(begins[-1]), 32, np.uint8)
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out[np.repeat(at, sizes) + within] = words.data[np.repeat(starts, sizes) + within]
+    return out, begins
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every input bit reaches every output bit."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -10,32 +10,22 @@ what the next shorter context predicts by more than chance explains.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from flowlens.llm.arrow_words import Words
+from flowlens.llm.arrow_words import Words, respaced
 
 DEPTH = 5
 #: Contexts that make up less than this share of all bytes are left out, so at
 #: most DEPTH / MIN_SHARE contexts exist however large the corpus is.
 MIN_SHARE = 1e-5
-END, SPACE = 10, 32
+END = 10
 
 
 def spelt(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each word closed by a space and each text by an end, and where texts begin."""
-    sizes = words.ends - words.starts
-    n_texts = len(words.first) - 1
-    text_of = np.repeat(np.arange(n_texts), np.diff(words.first))
-    at = np.cumsum(sizes + 1) - sizes - 1 + text_of
-    first = np.concatenate([[0], np.cumsum(sizes + 1)])[words.first] + np.arange(n_texts + 1)
-    out = np.full(int(first[-1]), SPACE, np.uint8)
-    source = np.repeat(words.starts - at, sizes)
-    places = np.repeat(at, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    out[places] = words.data[places + source]
+    out, first = respaced(words, np.ones(len(words.starts), bool), spare=1)
     out[first[1:] - 1] = END
     return out, first[:-1]
 
