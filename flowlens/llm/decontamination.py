@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.executor_code import ship_by_value
-from flowlens.llm.arrow_words import pieces, sequence_hashes, split_words, whole_windows, word_hashes
+from flowlens.llm.arrow_words import pieces, sequence_hashes, split_words, word_hashes
 
 RADIUS = 16
 SHINGLE = 5

@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
     )
     placed = regions.join(blocks, "pivot").select("pivot", "rep", F.explode(meetings).alias("pair"))
-    wanted = regions.select(F.col("rep").alias("text_key")).distinct()
+    wanted = regions.select(F.col("rep").alias("text_key")).distinct().hint("merge")  # grows with the corpus: never broadcast
     texts = (
         docs.select(_text_key().alias("text_key"), "text")
         .join(wanted, "text_key", "left_semi")

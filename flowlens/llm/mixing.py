@@ -28,12 +28,6 @@ def _entropy(bins: Column, exponent: Column) -> Column:
     return F.log(total) - inner / total
 
 
-def _most_repeats(bins: Column, exponent: Column) -> Column:
-    """How often the smallest source is repeated when the largest is used once."""
-    logs = F.transform(bins, lambda x: x.log_share)
-    return F.exp((1 - exponent) * (F.array_max(logs) - F.array_min(logs)))
-
-
 def temperature(shares: DataFrame, max_repeats: float | None = None, entropy: float | None = None) -> DataFrame:
     """One row with ``exponent``, between 0 and 1, bisected to the limit or the target.
 
@@ -43,15 +37,19 @@ def temperature(shares: DataFrame, max_repeats: float | None = None, entropy: fl
     """
     binned = (
         shares.groupBy((F.round(F.col("log_share") * 64) / 64).alias("log_share"))
-        .agg(F.count("*").alias("sources"))
-        .agg(F.collect_list(F.struct("log_share", "sources")).alias("bins"))
+        .agg(F.count("*").alias("sources"), F.min(shares.log_share).alias("least"), F.max(shares.log_share).alias("most"))
+        .agg(
+            F.collect_list(F.struct("log_share", "sources")).alias("bins"),
+            (F.max("most") - F.min("least")).alias("spread"),
+        )
     )
     bins = F.col("bins")
 
     def too_flat(exponent: Column) -> Column:
         if entropy is not None:
             return _entropy(bins, exponent) > entropy
-        return _most_repeats(bins, exponent) > max_repeats
+        # uses of the smallest source when the largest is used once
+        return F.exp((1 - exponent) * F.col("spread")) > max_repeats
 
     def halve(s: Column, _: Column) -> Column:
         middle = (s.low + s.high) / 2
@@ -82,7 +80,7 @@ def mixing_plan(
     )
     sums = weighed.agg(F.sum("power").alias("powers"), F.max(F.col("n_words") / F.col("power")).alias("scale"))
     wanted = F.col("power") * (F.col("scale") if budget is None else F.lit(float(budget)) / F.col("powers"))
-    blocks = F.round(BLOCKS * wanted / F.col("n_words")).cast("long")
+    blocks = F.round(BLOCKS * wanted / F.col("n_words")).cast("long")  # to a thousandth of a pass
     return weighed.crossJoin(F.broadcast(sums)).select(
         "source",
         (F.col("power") / F.col("powers")).alias("weight"),

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import unicodedata
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -30,7 +29,6 @@ from flowlens.executor_code import ship_by_value
 from flowlens.llm.arrow_words import pieces, split_words, word_hashes
 from flowlens.session import fresh_folder, stored
 
-BLOCK_VALUES = 1 << 20
 #: For each control byte, the byte counts of its four values.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 DIVIDER = "\0"
@@ -63,59 +61,61 @@ class WordEncoder:
     the divider or might hold a special token are encoded whole.
     """
 
-    def __init__(self, definition: str, lower_first: bool = True):
+    def __init__(self, definition: str):
         self.whole = Tokenizer.from_str(definition)
         self.plain = Tokenizer.from_str(definition)
         self.plain.normalizer = None
         self.divider = self._ids(self.whole, DIVIDER)[0]
-        self.known: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.lower_first = lower_first
+        # of every word met so far: its hash, sorted, and its place in the ids of all words
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.flat, self.starts = [np.zeros(0, np.uint32)], np.zeros(1, np.int64)
 
     @staticmethod
     def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        out: list[np.ndarray | None] = [None] * len(words)
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, how many each has, and the order in which the words were taken."""
+        order = np.arange(len(words))
         text = DIVIDER.join(words)
         if unicodedata.is_normalized("NFC", text) and text.lower() == text:
-            groups = [(self.plain, range(len(words)))]
+            ids = self._ids(self.plain, f" {DIVIDER} ".join(words))
         else:
-            same = [unicodedata.is_normalized("NFC", w) and w.lower() == w for w in words]
-            groups = [
-                (self.plain, [i for i, s in enumerate(same) if s]),
-                (self.whole, [i for i, s in enumerate(same) if not s]),
-            ]
-        for tokenizer, at in groups:
-            ids = self._ids(tokenizer, f" {DIVIDER} ".join([words[i] for i in at]))
-            cuts = np.flatnonzero(ids == self.divider)
-            parts = np.split(ids, cuts)
-            for k, i in enumerate(at):
-                out[i] = parts[k][1 if k else 0 :]
-        return out
+            same = np.array([unicodedata.is_normalized("NFC", w) and w.lower() == w for w in words])
+            order = np.argsort(~same, kind="stable")
+            n = int(same.sum())
+            parts = [(self.plain, order[:n]), (self.whole, order[n:])]
+            found = [self._ids(t, f" {DIVIDER} ".join([words[i] for i in at])) for t, at in parts if len(at)]
+            ids = np.concatenate([x for part in found for x in (part, [self.divider])][:-1]).astype(np.uint32)
+        cuts = np.concatenate([[-1], np.flatnonzero(ids == self.divider), [len(ids)]])
+        return ids[ids != self.divider], np.diff(cuts) - 1, order
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes, order = self._encode_words(words)
+        places = np.empty(len(words), np.int64)
+        places[order] = len(self.starts) - 1 + np.arange(len(words))
+        self.flat.append(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        every = np.concatenate([self.hashes, hashes])
+        order = np.argsort(every, kind="stable")
+        self.hashes, self.places = every[order], np.concatenate([self.places, places])[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin in them."""
         odd = pa.compute.match_substring_regex(pa.compute.fill_null(texts, ""), r"<\||\x00").to_numpy(zero_copy_only=False)
         usual = pa.compute.if_else(pa.array(~odd), texts, pa.scalar("", texts.type)) if odd.any() else texts
-        words = split_words(usual, lower=self.lower_first)
+        words = split_words(usual, lower=True)
         hashes, at, place = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        fresh = [i for i, h in enumerate(keys) if h not in self.known]
-        if fresh:
+        fresh = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(fresh):
             data = words.data.tobytes()
-            new = [data[words.starts[at[i]] : words.ends[at[i]]].decode() for i in fresh]
-            for i in fresh:
-                self.known[keys[i]] = len(self.known)
-            self.ids += self._encode_words(new)
-        parts = [self.ids[self.known[h]] for h in keys]
-        sizes = np.array([len(p) for p in parts], np.int64)
-        flat = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-        word_sizes = sizes[place]
-        ends = np.cumsum(word_sizes)
-        source = np.repeat((np.cumsum(sizes) - sizes)[place] - (ends - word_sizes), word_sizes)
-        ids = flat[source + np.arange(len(source))]
+            bounds = zip(words.starts[at[fresh]].tolist(), words.ends[at[fresh]].tolist())
+            self._learn(hashes[fresh], [data[a:b].decode() for a, b in bounds])
+        self.flat = [np.concatenate(self.flat)]
+        known = self.places[np.searchsorted(self.hashes, hashes)][place]
+        sizes = (self.starts[1:] - self.starts[:-1])[known]
+        ends = np.cumsum(sizes)
+        ids = self.flat[0][np.repeat(self.starts[known] - (ends - sizes), sizes) + np.arange(sizes.sum())]
         first = np.concatenate([[0], ends])[words.first]
         if odd.any():
             each = np.split(ids, first[1:-1])
@@ -126,32 +126,39 @@ class WordEncoder:
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (32-bit numbers as bytes, ``end_id`` last) of every row; null text is empty."""
+    """``doc_id``, ``ids`` (numbers as bytes, ``end_id`` last) and their ``width`` in bytes; null text is empty."""
     ship_by_value()
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    text = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = docs.sparkSession.sparkContext.broadcast(text)
+    width = 2 if max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
         for piece in pieces(batches):
             ids, first = encoder.encode(piece["text"])
-            ids = np.insert(ids, first[1:], end_id).astype("<u4")
-            offsets = ((first + np.arange(len(first))) * 4).astype(np.int32)
+            ids = np.insert(ids, first[1:], end_id).astype(f"<u{width}")
+            offsets = ((first + np.arange(len(first))) * width).astype(np.int32)
             column = pa.Array.from_buffers(
                 pa.binary(), piece.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             )
             yield pa.RecordBatch.from_arrays([piece["doc_id"], column], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    ids = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return ids.withColumn("width", F.lit(width))
+
+
+def _numbers(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the rows, and how many each row has."""
+    width, (_, offsets, data) = rows["width"][0].as_py(), rows["ids"].buffers()
+    at = np.frombuffer(offsets, np.int32)[rows["ids"].offset :][: rows.num_rows + 1] // width
+    return np.frombuffer(data, f"<u{width}")[at[0] : at[-1]], np.diff(at)
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1, np.int64)
     for batch in batches:
-        for column in pieces([batch], "ids"):
-            _, _, data = column["ids"].buffers()
-            offsets = np.frombuffer(column["ids"].buffers()[1], np.int32)[column["ids"].offset :]
-            ids = np.frombuffer(data, "<u4")[offsets[0] // 4 : offsets[column.num_rows] // 4]
-            found = np.bincount(ids, minlength=len(total))
+        for piece in pieces([batch], "ids"):
+            found = np.bincount(_numbers(piece)[0], minlength=len(total))
             found[: len(total)] += total
             total = found
     at = np.flatnonzero(total)
@@ -173,7 +180,7 @@ def write_token_files(ids: DataFrame, folder: str) -> DataFrame:
     """
     ship_by_value()
     spark = ids.sparkSession
-    counts = ids.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = ids.select("ids", "width").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ranks = counts.orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy()  # one row per known id
     spark.createDataFrame(list(enumerate(ranks.tolist())), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(int(ranks.max(initial=0)) + 1, np.uint32)
@@ -191,10 +198,7 @@ def write_token_files(ids: DataFrame, folder: str) -> DataFrame:
                 name = f"part-{part:06d}-{uuid.uuid4().hex}.ids"
                 out = system.open_output_stream(f"{root}/{name}")
             docs = piece["doc_id"]
-            sizes = pa.compute.binary_length(piece["ids"]).to_numpy() // 4
-            column = piece["ids"]
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset :]
-            values = np.frombuffer(column.buffers()[2], "<u4")[offsets[0] // 4 : offsets[piece.num_rows] // 4]
+            values, sizes = _numbers(piece)
             control, data = pack(sent.value[values])
             out.write(np.array([piece.num_rows, len(values), len(control), len(data)], "<i8").tobytes())
             out.write(pa.compute.fill_null(docs, 0).to_numpy().astype("<i8").tobytes())
