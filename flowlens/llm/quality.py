@@ -106,7 +106,10 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         )
         .select(
             "doc",
-            F.struct("n_words", "counts.*", F.coalesce("repeats", F.lit(0)).alias("n_repeat_words")).alias("m"),
+            # a generator keeps filters on the measures above it; pushed below, they would repeat every step
+            F.explode(
+                F.array(F.struct("n_words", "counts.*", F.coalesce("repeats", F.lit(0)).alias("n_repeat_words")))
+            ).alias("m"),
         )
     )
 
