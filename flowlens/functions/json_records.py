@@ -25,8 +25,18 @@ FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when the text is not exactly one JSON value.
+
+    The parser ignores what follows the first value, so the text is parsed as
+    the first element of an array that must then have exactly two.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+    def alone(v: Column) -> Column:
+        return F.variant_get(v, "$[1]", "variant").isNotNull() & F.variant_get(v, "$[2]", "variant").isNull()
+
+    # the filter names the parsed value once, so the text is parsed once
+    return F.variant_get(F.get(F.filter(F.array(both), alone), F.lit(0)), "$[0]", "variant")
 
 
 def decode_once(df: DataFrame, text: str, record: Callable[[Column], Column], keep: list[str]) -> DataFrame:

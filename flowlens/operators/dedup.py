@@ -16,11 +16,7 @@ Accepted rows of one key are ``ttl`` apart, so the number of rounds is at
 most ``time span / ttl + 1`` (six for a week of data at 36 hours),
 independent of data volume.  Each round's accepted rows are written to a
 table below the checkpoint folder and the undecided rows are checkpointed,
-so neither the lineage nor the final plan grows with the number of rounds.  Once the undecided rows are few (``fold_limit``), one more step
-finishes exactly: each key's remaining rows are sorted and folded with
-``aggregate`` (accept when first or ``ttl`` after the last accepted), so a
-small TTL over a long span does not cost a round per accepted row.  That
-group is bounded by ``fold_limit`` rows in total.
+so neither the lineage nor the final plan grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -29,7 +25,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from flowlens.session import fresh_folder
 
@@ -44,43 +39,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
     return first.select(*[F.col("__first")[c].alias(c) for c in cols])
 
 
-def _fold_remaining(remaining: DataFrame, key: str, time_value: str, order_cols: Sequence[str],
-                    ttl: int) -> DataFrame:
-    """Accept rows of each key by folding its sorted rows (for a small remainder)."""
-    cols = remaining.columns
-    row_type = remaining.schema
-    packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_cols)],
-                      F.struct(*[F.col(c) for c in cols]).alias("__row"))
-    grouped = remaining.groupBy(key).agg(F.array_sort(F.collect_list(packed)).alias("__rows"))
-    start = F.struct(F.lit(None).cast("long").alias("last"),
-                     F.array().cast(ArrayType(row_type)).alias("acc"))
-
-    def step(state, x):
-        t = x["__row"][time_value]
-        take = state["last"].isNull() | (t >= state["last"] + F.lit(ttl))
-        return F.when(take, F.struct(t.cast("long").alias("last"),
-                                     F.concat(state["acc"], F.array(x["__row"])).alias("acc"))).otherwise(state)
-
-    folded = grouped.select(F.explode(F.aggregate("__rows", start, step)["acc"]).alias("__r"))
-    return folded.select(*[F.col("__r")[c].alias(c) for c in cols])
-
-
 def accept_with_ttl(
     df: DataFrame,
     key: str,
     time_value: str,
     order_cols: Sequence[str],
     ttl: int,
-    max_rounds: int | None = None,
-    fold_limit: int = 1_000_000,
 ) -> DataFrame:
     """The rows accepted by the expiring first-seen rule.
 
     ``time_value`` is an integral time column (e.g. epoch µs) and ``ttl`` is
     in the same unit; ``order_cols`` order rows within a key and break ties
     (they should start with ``time_value``).  Returns the accepted rows with
-    ``df``'s columns.  ``max_rounds`` bounds the loop for callers that know
-    the time span; by default it runs until no key has rows left.
+    ``df``'s columns.  Rounds go on until no key has rows left.
     """
     spark = df.sparkSession
     out = fresh_folder(spark, "ttl-accepted")  # one sub-folder of accepted rows per round
@@ -91,7 +62,7 @@ def accept_with_ttl(
     remaining = source
     rounds = 0
     try:
-        while max_rounds is None or rounds < max_rounds:
+        while True:
             part = f"{out}/round={rounds}"
             rounds += 1
             first_per_key(remaining, [key], order_cols).write.parquet(part)
@@ -101,11 +72,7 @@ def accept_with_ttl(
                                   .filter(F.col(time_value) >= F.col("__until"))
                                   .drop("__k", "__until")
                                   .checkpoint(eager=True))
-            left = remaining.count()
-            if left == 0:
-                break
-            if left <= fold_limit:
-                _fold_remaining(remaining, key, time_value, order_cols, ttl).write.parquet(f"{out}/round={rounds}")
+            if remaining.isEmpty():
                 break
     finally:
         source.unpersist()

@@ -94,13 +94,17 @@ def async_lookup(
     run = _ordered if ordered else _unordered
 
     def enrich(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=capacity) as pool:
+        pool = ThreadPoolExecutor(max_workers=capacity)
+        try:
             for pdf in batches:
                 values = pdf[input_col].tolist()
                 order, results = run(values, lookup, pool, capacity, timeout_s)
                 out = pdf.iloc[order].reset_index(drop=True)
                 out[output_col] = results
                 yield out
+        finally:
+            # a hung lookup must not hold up the failure that its timeout raised
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInPandas(enrich, schema)
 

@@ -59,10 +59,12 @@ class KeyedTable:
         return latest.select(*self.keys, *[F.col("__row")[c].alias(c) for c in values])
 
     def compact(self, base_batch_id: int) -> None:
-        """Rewrite the current table as the single batch ``base_batch_id``.
+        """Write the current table as a base that stands for all batches up to ``base_batch_id``.
 
-        ``base_batch_id`` must be at least the last batch written; older
-        batch folders are superseded and may then be removed by the owner.
+        ``base_batch_id`` must be at least the last batch written; those
+        batches' folders are superseded and may then be removed by the owner.
+        The base ranks half a step after its last batch, in a folder of its
+        own, so neither that batch when replayed nor the next one overwrites it.
         """
         current = self.read().checkpoint(eager=True)
-        self.upsert(current, base_batch_id)
+        current.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={base_batch_id + 0.5}")

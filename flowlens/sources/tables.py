@@ -26,18 +26,20 @@ def stream_table(
 
     A folder ``<name>.parquet/`` is watched directly.  A single-file table is
     read by watching ``folder`` with a glob filter, because the file source
-    only watches folders.  The folder check uses the local file system, so
-    tables on remote storage should be folders passed as such.
+    only watches folders.  Spark's own file system for the path tells which it
+    is, and a missing table is an error.
     """
-    import os
-
     if schema is None:
         schema = read_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)
-    if os.path.isdir(path):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(jvm_path):
+        raise FileNotFoundError(f"no table at {path}")
+    if files.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

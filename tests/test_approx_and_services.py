@@ -207,6 +207,6 @@ def test_keyed_table_compaction_keeps_the_current_rows(spark, workdir):
     table.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
     table.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
     table.compact(2)
-    current = spark.read.parquet(f"{workdir}/kt/batch_id=2")
+    current = spark.read.parquet(f"{workdir}/kt/batch_id=2.5")
     assert sorted(map(tuple, current.collect())) == [("a", 2), ("b", 1)]
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1)]

@@ -247,16 +247,13 @@ def test_record_line_writes_nulls(spark):
     assert df.select(record_line().alias("l")).collect()[0].l == "Student(1,null,pw,null)"
 
 
-def test_ttl_dedup_fold_finish_matches_rounds(spark):
+def test_ttl_dedup_matches_a_fold_per_key(spark):
     import random
 
     rnd = random.Random(3)
     rows = [(f"k{rnd.randrange(6)}", rnd.randrange(0, 2_000), i) for i in range(600)]
     df = spark.createDataFrame(rows, "id string, t long, o long")
-    by_rounds = accept_with_ttl(df, "id", "t", ["t", "o"], 25, fold_limit=0)
-    by_fold = accept_with_ttl(df, "id", "t", ["t", "o"], 25, fold_limit=10_000)
-    got_rounds = sorted((r.id, r.t, r.o) for r in by_rounds.collect())
-    got_fold = sorted((r.id, r.t, r.o) for r in by_fold.collect())
+    got = sorted((r.id, r.t, r.o) for r in accept_with_ttl(df, "id", "t", ["t", "o"], 25).collect())
     expected = []
     for k in sorted({r[0] for r in rows}):
         last = None
@@ -264,4 +261,4 @@ def test_ttl_dedup_fold_finish_matches_rounds(spark):
             if last is None or t >= last + 25:
                 expected.append((k, t, o))
                 last = t
-    assert got_rounds == sorted(expected) and got_fold == sorted(expected)
+    assert got == sorted(expected)
