@@ -37,8 +37,8 @@ def _joined(hashes: Column, step: int) -> Column:
     return F.slice(pairs, 1, F.greatest(F.size(hashes) - step, F.lit(0)))
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` as two structs: ``doc``, the row as it came, and ``m``, its measures.
+def measured(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` as two structs: ``doc``, its columns (those of ``keep``, or all), and ``m``, its measures.
 
     Null text counts as empty and has zeros.  ``n_repeat_words`` counts the
     words in 8-word windows found twice or more in the same text, the first
@@ -46,13 +46,13 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     within the row, and every repeated position adds the words up to the next
     one, 8 at most.  Texts without a repeated window skip the sort.
     """
-    body = F.coalesce(F.col("doc")[text], F.lit(""))
+    body = F.coalesce("body", F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, WORD_BREAKS, "")) > 0)
     solid = F.translate(body, WORD_BREAKS, "")
     nothing = F.struct(F.lit(None).cast("bigint").alias("h"), F.lit(None).cast("int").alias("i"))
     kept = ["doc", "n_words", "counts"]
     return (
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("doc"), F.col("text").alias("body"))
         .select("doc", words(body).alias("words"), lines.alias("lines"), solid.alias("solid"))
         .select(
             "doc",
@@ -211,8 +211,7 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Repeated rows and ids are judged each by itself.  Texts are read once: the
     measures are stored and used both to certify cutoffs and to judge.
     """
-    rows = stored(measured(docs.select("doc_id", "lang", "text")).withColumn("doc", F.col("doc").dropFields("text")),
-                  "quality-measures")
+    rows = stored(measured(docs, ["doc_id", "lang"]), "quality-measures")
     return judged(rows, labels).select(
         "doc.doc_id", *[f"m.{c}" for c in MEASURES], F.col("failed").alias("base_failed"), "kept"
     )
