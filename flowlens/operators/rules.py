@@ -73,7 +73,10 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 
 
 def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
-    """Field values paired with every rule in force at message time that applies to them.
+    """Field values paired with every rule that applies to them and was in force at the last poll.
+
+    Rules are polled at every whole minute, so a message sees the versions
+    that held at the start of its minute.
 
     ``fields``: one row per metric field entry with ``partition, offset,
     timestamp`` (message time), ``name, field, value, host_ip, cluster``.  A
@@ -89,14 +92,16 @@ def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
         F.trim("threshold").try_cast("double").alias("threshold"), "valid_from", "valid_to",
     )
     rules = sized_broadcast(live)
-    facts = fields.filter(F.col("value").isNotNull()).withColumn("__t", F.unix_micros("timestamp"))
+    facts = fields.filter(F.col("value").isNotNull()).withColumn(
+        "__poll", F.floor(F.unix_micros("timestamp") / F.lit(US_PER_MINUTE)) * F.lit(US_PER_MINUTE)
+    )
 
     def match(target_type: str, target_col: str) -> DataFrame:
         r = rules.filter(F.col("target_type") == target_type)
         cond = [
             facts["name"] == r["type"], facts["field"] == r["measurement"], facts[target_col] == r["target_id"],
-            r["valid_from"] <= facts["__t"],
-            F.coalesce(facts["__t"] < r["valid_to"], F.lit(True)),
+            r["valid_from"] <= facts["__poll"],
+            F.coalesce(facts["__poll"] < r["valid_to"], F.lit(True)),
         ]
         return facts.join(r, on=cond).select(
             "partition", "offset", "timestamp", "rule_id", "level", "host_ip", "field", "value", "threshold"
@@ -106,7 +111,7 @@ def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def threshold_alerts(fields: DataFrame, versions: DataFrame) -> DataFrame:
-    """Alerts for field values above the threshold of a rule in force at message time.
+    """Alerts for field values above the threshold of a rule in force at the last poll.
 
     Non-numeric thresholds never fire.  See :func:`rule_matches`.
     """

@@ -41,7 +41,7 @@ FROM s WHERE NOT deleted
 
 
 def metric_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts for metric values above the threshold of a rule in force at message time."""
+    """Alerts for metric values above the threshold of a rule in force at the last whole-minute poll."""
     fields = field_rows(valid_metrics(spark, folder))
     versions = rule_versions(read_table(spark, folder, TABLE))
     return threshold_alerts(fields, versions)
@@ -66,7 +66,8 @@ SELECT fr.partition, fr."offset", iv.id AS rule_id, iv.level, fr.host_ip, fr.fie
 FROM fr JOIN iv ON iv.type = fr.name AND iv.measurement = fr.field
   AND ((iv.target_type = 'machine' AND iv.target_id = fr.host_ip)
        OR (iv.target_type = 'cluster' AND iv.target_id = fr.cluster))
-  AND iv.changed_at <= fr."timestamp" AND (iv.valid_to IS NULL OR fr."timestamp" < iv.valid_to)
+  AND iv.changed_at <= date_trunc('minute', fr."timestamp")
+  AND (iv.valid_to IS NULL OR date_trunc('minute', fr."timestamp") < iv.valid_to)
 WHERE NOT iv.deleted AND fr.value > TRY_CAST(trim(iv.threshold) AS DOUBLE)
 """
 
@@ -119,7 +120,7 @@ hits AS (SELECT iv.id AS rule_id, CAST(fr."timestamp" AS DATE) AS day, count(*)
          FROM fr JOIN iv ON iv.type = fr.name AND iv.measurement = fr.field
            AND ((iv.target_type = 'machine' AND iv.target_id = fr.host_ip)
                 OR (iv.target_type = 'cluster' AND iv.target_id = fr.cluster))
-           AND iv.changed_at <= fr."timestamp" AND fr."timestamp" < iv.valid_to
+           AND iv.changed_at <= date_trunc('minute', fr."timestamp") AND date_trunc('minute', fr."timestamp") < iv.valid_to
          WHERE NOT iv.deleted AND fr.value IS NOT NULL GROUP BY 1, 2),
 days AS (SELECT DISTINCT id AS rule_id,
                 CAST(unnest(generate_series(CAST(changed_at AS DATE), CAST(valid_to - INTERVAL 1 MICROSECOND AS DATE),
