@@ -17,6 +17,8 @@ from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, utc_day_of_m
 from flowlens.operators.lateness import flag_late_rows
 from flowlens.operators.sessions import assign_sessions
 from flowlens.operators.windows import sliding_mean, tumbling_mean, tumbling_stats
+from flowlens.session import fresh_folder, stored
+from flowlens.sinks.keyed_table import KeyedTable
 from flowlens.sources.tables import read_table
 
 TABLE = "sensor_readings"
@@ -112,6 +114,39 @@ SELECT id, "timestamp", temperature, arrived_at, w_end AS window_end, watermark
 """
 
 
+def sensor_backfill_job(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Correct the published 1 s averages in every window that lost late readings; returns the corrections.
+
+    The published table (:func:`sensor_window_averages`) and its corrections
+    are kept in a keyed table, in ``out_folder`` or a fresh folder.  A
+    correction replaces the published row of its sensor and window or adds a
+    missing one, all other rows stay, and applying it again changes nothing.
+    """
+    celsius = to_celsius("temperature")
+    windows = stored(
+        _kept_and_late(spark, folder).groupBy("id", F.col("window_end").alias("timestamp")).agg(
+            F.count_if(~F.col("late")).alias("kept"),
+            F.count_if("late").alias("late"),
+            F.avg(F.when(~F.col("late"), celsius)).alias("published"),
+            F.avg(celsius).alias("corrected"),
+        ),
+        "sensor-windows",
+    )
+    corrections = windows.filter("late > 0")
+    table = KeyedTable(spark, out_folder or fresh_folder(spark, "sensor-averages"), ["id", "timestamp"])
+    table.initialize(windows.filter("kept > 0").select("id", "timestamp", F.col("published").alias("temperature")))
+    table.upsert(corrections.select("id", "timestamp", F.col("corrected").alias("temperature")), 0)
+    return corrections
+
+
+SENSOR_BACKFILL_JOB_SQL = _LATENESS_CTE + """
+SELECT id, w_end AS "timestamp", count(*) FILTER (WHERE NOT late) AS kept, count(*) FILTER (WHERE late) AS late,
+       avg((temperature - 32) * (5.0::DOUBLE / 9.0::DOUBLE)) FILTER (WHERE NOT late) AS published,
+       avg((temperature - 32) * (5.0::DOUBLE / 9.0::DOUBLE)) AS corrected
+FROM f GROUP BY 1, 2 HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+
 def sensor_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows an append-mode stream has emitted once the table is read.
 

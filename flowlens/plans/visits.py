@@ -7,7 +7,7 @@ JSON ``{"id", "date", "pageId", "userId", "url"}``.  Message order is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import VISIT_FIELDS, decode_once, encode_visit, visit_from_variant
@@ -164,7 +164,8 @@ def visit_topic_write(spark: SparkSession, folder: str, topic_folder_path: str |
 
 
 def _first_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return first_per_key(valid_visits(spark, folder), ["id"], MESSAGE_ORDER)
+    """Each id's first message without its url, which no report needs and which can be kilobytes long."""
+    return first_per_key(valid_visits(spark, folder).drop("url"), ["id"], MESSAGE_ORDER)
 
 
 def daily_page_visits(first: DataFrame) -> DataFrame:
@@ -250,6 +251,60 @@ FROM s GROUP BY userId, sn
 """
 
 
+def visit_page_transitions(spark: SparkSession, folder: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """How often each page is followed by each other page within a session.
+
+    Each visit id counts once, by its first message.  Two visits of a user in
+    a row make a move when less than 30 minutes lie between them.
+    """
+    first = _first_visits(spark, folder).filter("userId IS NOT NULL AND pageId IS NOT NULL")
+    first = materialize(first.select("userId", "pageId", F.unix_micros("timestamp").alias("__t"), "partition", "offset"))
+    placed = with_bucket(first, "__t", 3600 * US_PER_SECOND)
+    followed = previous_in_order(placed, ["userId"], ["__t", "partition", "offset"], ["__t", "pageId"], out="__p")
+    moves = followed.filter(F.col("__t") - F.col("__p.__t") < gap_us)
+    # one row per user and pair first, so a busy pair of pages is combined before its users are counted
+    per_user = moves.groupBy(F.col("__p.pageId").alias("from_page"), F.col("pageId").alias("to_page"), "userId").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_user.groupBy("from_page", "to_page").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("users"))
+
+
+VISIT_PAGE_TRANSITIONS_SQL = _VISIT_DECODE_CTE + """
+, f AS (SELECT * FROM d WHERE valid
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") = 1),
+o AS (SELECT userId, pageId AS to_page, "timestamp" AS t, lag(pageId) OVER w AS from_page, lag("timestamp") OVER w AS prev
+      FROM f WHERE userId IS NOT NULL AND pageId IS NOT NULL
+      WINDOW w AS (PARTITION BY userId ORDER BY "timestamp", partition, "offset"))
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT userId) AS users
+FROM o WHERE t - prev < INTERVAL 30 MINUTE GROUP BY 1, 2
+"""
+
+
+def visit_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on a day, how many visit again on each later day.
+
+    Each visit id counts once, on the UTC day of its first message.  A user's
+    days are one short array, bounded by the days the topic spans.
+    """
+    first = _first_visits(spark, folder).filter(F.col("userId").isNotNull())
+    users = first.groupBy("userId").agg(F.collect_set(utc_day("timestamp")).alias("days"))
+    seen = users.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day"))
+    counts = seen.groupBy("cohort", F.datediff("day", "cohort").alias("days_later")).agg(F.count(F.lit(1)).alias("users"))
+    # every user visits on the cohort's own day; one row per day in each window
+    size = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "days_later", "users", size.alias("cohort_users"))
+
+
+VISIT_USER_RETENTION_SQL = _VISIT_DECODE_CTE + """
+, f AS (SELECT userId, CAST("timestamp" AS DATE) AS day FROM d WHERE valid
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") = 1),
+c AS (SELECT userId, min(day) AS cohort FROM f WHERE userId IS NOT NULL GROUP BY 1),
+n AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort, CAST(day - cohort AS INTEGER) AS days_later, count(DISTINCT userId) AS users, any_value(cohort_users) AS cohort_users
+FROM f JOIN c USING (userId) JOIN n USING (cohort) GROUP BY 1, 2
+"""
+
+
 def accepted_visits(spark: SparkSession, folder: str, ttl_us: int = TTL_US,
                     decoded: DataFrame | None = None) -> DataFrame:
     """Valid visits accepted by the expiring first-seen rule (36 h by default)."""

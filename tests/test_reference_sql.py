@@ -7,10 +7,10 @@ import inspect
 
 import pytest
 
-from flowlens.plans import jobs, lookups, metrics, page_views, poems, rules, seeds, sensors, students, text_feed, visits
+from flowlens.plans import jobs, lookups, metrics, page_views, poems, rules, seeds, sensors, students, text_feed, topics, visits
 from tests.frames import compare_with_sql
 
-MODULES = [sensors, visits, page_views, metrics, rules, students, poems, text_feed, seeds, lookups, jobs]
+MODULES = [sensors, visits, page_views, metrics, rules, students, poems, text_feed, seeds, lookups, jobs, topics]
 
 
 def _pairs():
