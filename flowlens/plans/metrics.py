@@ -16,14 +16,16 @@ from flowlens.operators.clustering import cluster_hosts, host_profiles
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, US_PER_SECOND, window_start
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.session import materialize
-from flowlens.sources.topics import message_text, read_topic_dump
+from flowlens.sinks.written import written
+from flowlens.sources.topics import message_text, read_topic_dump, spread
 
 TOPIC = "metric_log"
 SILENCE_US = 10 * 60 * US_PER_SECOND  # a host silent this long is reported
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_dump(spark, folder, TOPIC)
+    """The topic, spread over the cluster for decoding."""
+    return spread(read_topic_dump(spark, folder, TOPIC))
 
 
 def _metric_record(v):
@@ -93,10 +95,11 @@ def metric_encode_json(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("partition", "offset", json.alias("json"))
 
 
-def metric_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot be decoded, with position, time and raw text."""
+def metric_quarantine(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write messages that cannot be decoded to a quarantine table, with position, time and raw text."""
     d = decode_messages(messages(spark, folder)).filter(~F.col("valid"))
-    return d.select("partition", "offset", "timestamp", F.col("text").alias("value"))
+    rows = d.select("partition", "offset", "timestamp", F.col("text").alias("value"))
+    return written(rows, "metric-quarantine", out_folder)
 
 
 METRIC_QUARANTINE_SQL = _METRIC_DECODE_CTE + """

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.recurrence import DEFAULT_BOUND, DEFAULT_MAX_STEPS, iterate_until, widening_step
+from flowlens.sinks.written import written
 from flowlens.sources.tables import read_table
 
 TABLE = "seed_pairs"
 
 
 def seed_recurrence_job(spark: SparkSession, folder: str, bound: int = DEFAULT_BOUND,
-                        max_steps: int = DEFAULT_MAX_STEPS) -> DataFrame:
-    """Final pair and step count of the recurrence for every seed row."""
+                        max_steps: int = DEFAULT_MAX_STEPS, out_folder: str | None = None) -> DataFrame:
+    """Final pair and step count of the recurrence for every seed row.
+
+    The seeds that reached the bound are also written as a table, to
+    ``out_folder`` or a fresh folder.
+    """
     seeds = read_table(spark, folder, TABLE)
     r = iterate_until(F.col("a"), F.col("b"), bound, max_steps)
-    return seeds.select("a", "b", r.alias("__r")).select(
+    results = seeds.select("a", "b", r.alias("__r")).select(
         "a", "b", F.col("__r.finished").alias("finished"), F.col("__r.x").alias("x"),
         F.col("__r.y").alias("y"), F.col("__r.steps").alias("steps"),
     )
+    written(results.filter("finished"), "finished-seeds", out_folder)
+    return results
 
 
 SEED_RECURRENCE_JOB_SQL = """

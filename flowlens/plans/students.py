@@ -19,7 +19,7 @@ from flowlens.operators.dedup import first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.session import materialize
 from flowlens.sources.tables import read_table
-from flowlens.sources.topics import message_text, read_topic_dump
+from flowlens.sources.topics import message_text, read_topic_dump, spread
 
 TABLE = "students"
 TOPIC = "student_log"
@@ -30,7 +30,7 @@ _FIRST_BUCKET = -(2 ** 62)
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every student message with ``usable`` and the decoded fields."""
-    df = read_topic_dump(spark, folder, TOPIC).withColumn("text", message_text("value"))
+    df = spread(read_topic_dump(spark, folder, TOPIC)).withColumn("text", message_text("value"))
     return decode_once(df, "text", student_from_variant, ["partition", "offset", "timestamp"])
 
 
@@ -208,7 +208,7 @@ def _reject_reason(v):
 
 def student_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected student messages per UTC day of message time and reason (first failing check)."""
-    df = read_topic_dump(spark, folder, TOPIC).withColumn("text", message_text("value"))
+    df = spread(read_topic_dump(spark, folder, TOPIC)).withColumn("text", message_text("value"))
     decoded = decode_once(df, "text", _reject_reason, ["timestamp"])
     rejected = decoded.filter(F.col("reason").isNotNull())
     return rejected.groupBy(utc_day("timestamp").alias("day"), "reason").agg(

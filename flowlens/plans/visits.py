@@ -18,7 +18,8 @@ from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.sessions import assign_sessions
 from flowlens.session import fresh_folder, materialize
 from flowlens.sinks import topic_folder
-from flowlens.sources.topics import message_text, read_topic_dump
+from flowlens.sinks.written import written
+from flowlens.sources.topics import message_text, read_topic_dump, spread
 
 TOPIC = "visit_log"
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
@@ -27,7 +28,8 @@ SESSION_GAP_US = 30 * 60 * US_PER_SECOND  # 30 minutes of inactivity end a sessi
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_dump(spark, folder, TOPIC)
+    """The topic, spread over the cluster for decoding."""
+    return spread(read_topic_dump(spark, folder, TOPIC))
 
 
 def decode_messages(df: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def valid_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_topic_read(spark: SparkSession, folder: str) -> DataFrame:
     """The topic from the earliest offset as text messages."""
-    return messages(spark, folder).select(
+    return read_topic_dump(spark, folder, TOPIC).select(
         "partition", "offset", "timestamp", message_text("value").alias("value")
     )
 
@@ -58,18 +60,17 @@ def visit_decode(spark: SparkSession, folder: str, mode: str = "PERMISSIVE") ->
     """Decode every message; malformed text goes to ``corrupt`` (permissive mode).
 
     In ``FAILFAST`` mode the first malformed message fails the job instead,
-    through ``raise_error`` evaluated inside the executors.
+    whichever columns are used.
     """
     d = decode_messages(messages(spark, folder))
-    id_col = F.col("id")
     if mode.upper() == "FAILFAST":
-        id_col = F.when(F.col("valid"), F.col("id")).otherwise(F.raise_error(F.concat(
+        d = d.filter(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(F.concat(
             F.lit("malformed visit message at partition "), F.col("partition").cast("string"),
-            F.lit(" offset "), F.col("offset").cast("string"))))
+            F.lit(" offset "), F.col("offset").cast("string"))).cast("boolean")))
     elif mode.upper() != "PERMISSIVE":
         raise ValueError(f"unknown decode mode {mode!r}")
     return d.select(
-        "partition", "offset", id_col.cast("string").alias("id"), *VISIT_FIELDS[1:],
+        "partition", "offset", *VISIT_FIELDS,
         F.when(~F.col("valid"), F.col("text")).alias("corrupt"),
     )
 
@@ -97,10 +98,11 @@ FROM d
 """
 
 
-def visit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot be decoded, with position, time and raw text."""
+def visit_quarantine(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write messages that cannot be decoded to a quarantine table, with position, time and raw text."""
     d = decode_messages(messages(spark, folder)).filter(~F.col("valid"))
-    return d.select("partition", "offset", "timestamp", F.col("text").alias("value"))
+    rows = d.select("partition", "offset", "timestamp", F.col("text").alias("value"))
+    return written(rows, "visit-quarantine", out_folder)
 
 
 VISIT_QUARANTINE_SQL = _VISIT_DECODE_CTE + """

@@ -49,8 +49,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_topic_dump(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a topic dump table (all messages, earliest offset first)."""
-    return spread(read_table(spark, folder, name).select(*MESSAGE_COLUMNS))
+    """Batch read of a topic dump table, every message from the earliest offset on.
+
+    Wrap it in :func:`spread` before decoding JSON; other jobs need no shuffle.
+    """
+    return read_table(spark, folder, name).select(*MESSAGE_COLUMNS)
 
 
 def stream_topic_dump(
