@@ -5,8 +5,8 @@ reads typed fields out of it.  Each field is type-checked with
 ``schema_of_variant`` before it is read, because a plain typed read would
 quietly turn ``"79"`` into the integer 79 or the number 5 into the text
 ``"5"``; the record rules here accept a field only when its JSON type is
-right and give null otherwise.  Unparsable text, duplicate keys and empty
-values parse to NULL and count as malformed.  Everything stays inside the JVM.
+right and give null otherwise.  Unparsable text and empty values
+parse to NULL and count as malformed.  Everything stays inside the JVM.
 
 Encoding uses ``to_json``, which leaves out null struct fields, writes maps as
 plain JSON objects and does not HTML-escape ``< > & = '``.
@@ -46,8 +46,10 @@ def decode_once(df: DataFrame, text: str, record: Callable[[Column], Column], ke
     later filter on a decoded column (``valid``, ``usable``) then stays above
     the decode; pushed below it, the filter would parse every message a
     second time, and below a repartition it would do so before the work is
-    spread.
+    spread.  Of a repeated key the last value counts, for which the session's
+    setting is changed.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.select(*keep, parse(F.col(text)).alias("__json"))
     return parsed.select(*keep, F.inline(F.array(record(F.col("__json")))))
 

@@ -15,7 +15,8 @@ from flowlens.functions.json_records import decode_once, encode_metric, metric_f
 from flowlens.operators.clustering import cluster_hosts, host_profiles
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, US_PER_SECOND, window_start
 from flowlens.operators.ordered import previous_in_order, with_bucket
-from flowlens.session import materialize
+from flowlens.session import fresh_folder, materialize
+from flowlens.sinks.keyed_table import KeyedTable
 from flowlens.sinks.written import written
 from flowlens.sources.topics import message_text, read_topic_dump, spread
 
@@ -145,9 +146,11 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
                          F.col("__l.value").alias("value"))
 
 
-def metric_latest_per_host(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest value of every host metric field (the status board's content)."""
-    return latest_per_key(host_values(spark, folder))
+def metric_latest_per_host(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """The latest value of every host metric field, kept in a keyed table (the status board's content)."""
+    table = KeyedTable(spark, out_folder or fresh_folder(spark, "host-status"), ["host_ip", "name", "field"])
+    table.upsert(latest_per_key(host_values(spark, folder)), 0)
+    return table.read()
 
 
 METRIC_LATEST_PER_HOST_SQL = _METRIC_DECODE_CTE + """

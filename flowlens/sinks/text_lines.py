@@ -4,55 +4,57 @@
 output (``open``), writes rows (``process``) and publishes the file on
 ``close``.  A file is named after its epoch and partition and written through
 a temporary name, so a retried task replaces its own file and a line is
-written once per run.  The writer uses ordinary file I/O, so its folder must
-be mounted on every executor (local disk in local mode, or a shared mount).
+written once per run.  The folder's URI chooses the file system (``file:``,
+``hdfs:``, ``s3:`` and others that Arrow knows).
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
+import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def mounted_path(folder: str) -> str:
-    """The file-system path of a ``file:`` URI or plain path; other schemes are refused."""
-    parsed = urlparse(folder)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else folder
-    raise ValueError(f"{folder} is not a mounted path; custom writers use plain file I/O")
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``folder``, and its path there; a plain path is local."""
+    if folder.startswith("file:") and not folder.startswith("file://"):
+        folder = "file://" + folder.removeprefix("file:")
+    return fs.FileSystem.from_uri(folder)
 
 
 class LineFileWriter:
     """Writes one text line per row (column ``line``) into ``folder``."""
 
     def __init__(self, folder: str, column: str = "line"):
-        self.folder = mounted_path(folder)
+        self.folder = folder
         self.column = column
-        self._fh = None
+        self._system = None
+        self._out = None
         self._tmp = None
         self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:08d}-{partition_id:05d}.txt")
-        self._tmp = self._final + ".inprogress"
-        self._fh = open(self._tmp, "w", encoding="utf-8", newline="")
+        self._system, root = file_system(self.folder)
+        self._system.create_dir(root, recursive=True)
+        self._final = f"{root}/part-{epoch_id:08d}-{partition_id:05d}.txt"
+        self._tmp = f"{self._final}.{uuid.uuid4().hex}.inprogress"
+        self._out = self._system.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
         value = row[self.column]
-        self._fh.write(("null" if value is None else value) + "\n")
+        self._out.write((("null" if value is None else value) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
-        if self._fh is not None:
-            self._fh.close()
-        if error is None and self._tmp:
-            os.replace(self._tmp, self._final)
-        elif self._tmp and os.path.exists(self._tmp):
-            os.remove(self._tmp)
+        if self._out is None:
+            return
+        self._out.close()
+        if error is None:
+            self._system.move(self._tmp, self._final)
+        else:
+            self._system.delete_file(self._tmp)
 
 
 def write_lines(df: DataFrame, folder: str, column: str = "line") -> None:
