@@ -8,7 +8,7 @@ key, and so a region, except with a chance below one in a billion.
 
 A region is joined by pivots as well: all distances to the first are measured,
 and the triangle inequality limits whom each later pivot can be close to.  Sets
-close to a pivot that nothing outside its ball can reach drop out at once, so a
+close to a pivot that no set of another group can reach drop out at once, so a
 large group of near copies takes one pass.
 """
 
@@ -90,7 +90,8 @@ def region_links(texts: pa.Array) -> list[tuple[int, int]]:
         common = shared(pivot, low, high)
         return 1 - common / (sizes[low:high] + sizes[pivot] - common)
 
-    # order the sets by their distance to the first pivot; only a window of them can be close to each later one
+    # order the sets by their distance to the first pivot; only a window of them can be close to each later one,
+    # and only a window twice as wide can be close to those
     from_first = distances(0, 0, len(sizes))
     order = np.argsort(from_first, kind="stable")
     from_first = from_first[order]
@@ -104,8 +105,8 @@ def region_links(texts: pa.Array) -> list[tuple[int, int]]:
         if not active[pivot]:
             continue
         active[pivot] = False
-        low = np.searchsorted(from_first, from_first[pivot] - reach)
-        high = np.searchsorted(from_first, from_first[pivot] + reach, "right")
+        low = np.searchsorted(from_first, from_first[pivot] - 2 * reach)
+        high = np.searchsorted(from_first, from_first[pivot] + 2 * reach, "right")
         common = shared(pivot, low, high)
         union = sizes[low:high] + sizes[pivot] - common
         close = (100 * common >= PERCENT * union) & active[low:high]
