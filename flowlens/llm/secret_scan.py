@@ -11,6 +11,8 @@ are named.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,19 @@ from flowlens.session import stored
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: A long run of token characters with a letter and a digit among its first 20.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,19}[0-9])(?=[0-9+/_-]{0,19}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-)
+#: A whole run of token characters; it is a candidate if it has a letter and a digit anywhere.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "owned")
 
 
-def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, least: int = 1) -> Column:
+def _spans(
+    text: Column, pattern: str, kind: str, value_group: int = 0, fits: Callable[[Column], Column] = Column.isNotNull
+) -> Column:
     """Matches of ``pattern`` in order, as (start, kind, end, value); positions count characters.
 
     The pieces between matches and the matches themselves alternate, so their
-    summed lengths are the positions.  Matches whose value is shorter than
-    ``least`` are dropped after matching, so they still use up their text.
+    summed lengths are the positions.  Matches whose value doesn't meet
+    ``fits`` are dropped after matching, so they still use up their text.
     """
     found = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
@@ -46,7 +48,7 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0, least: i
         lambda s, x: F.struct(
             (s.at + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
             F.when(
-                F.length(x["value"]) >= least,
+                fits(x["value"]),
                 F.concat(
                     s.spans,
                     F.array(
@@ -110,7 +112,9 @@ def scan_secrets(
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(
-        _spans(text, ASSIGN, "assign", 1, 8), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")
+        _spans(text, ASSIGN, "assign", 1, lambda v: F.length(v) >= 8),
+        _spans(text, ACCESS, "access"),
+        _spans(text, HEX, "hex"),
     )
     scanned = stored(
         docs.select(
@@ -118,7 +122,7 @@ def scan_secrets(
             F.col(owner).cast("string").alias("owner"),
             F.col(repository).cast("string").alias("repository"),
             base.alias("base"),
-            _spans(text, CANDIDATE, "owned").alias("candidates"),
+            _spans(text, CANDIDATE, "owned", fits=lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")).alias("candidates"),
         )
         .withColumn(
             "candidates",
