@@ -2,11 +2,11 @@
 
 Fixed patterns find assignments (``token = ...``), access keys and long
 hexadecimal strings; looser candidates are long tokens that mix letters and
-digits.  Every value is counted over the whole corpus: one found with many
-owners or in many repositories is a copied example, one that few hold looks
-live.  Live-looking candidates are reported beside the fixed patterns' finds.
-A repository is one document and an owner its source, unless other columns
-are named.
+digits.  Every value is looked up over the whole corpus: one found with many
+owners is a copied example, one that few have looks live, however many copies
+of it they hold.  Live-looking candidates are reported beside the fixed
+patterns' finds.  A document's owner is its source, unless another column is
+named.
 """
 
 from __future__ import annotations
@@ -81,33 +81,22 @@ def written(spans: Column) -> Column:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Per value hash: the number of distinct repositories and distinct owners.
+    """Per value ``hash``: the number of distinct owners, ``n_owners``.
 
-    ``found`` has ``hash``, ``repository`` and ``owner``.  Repeats are removed
-    per repository first, so a value held by a third of all rows is already
-    combined before its final count.
+    ``found`` has ``hash`` and ``owner``.  Repeats are removed per owner first,
+    so a value held by a third of all rows is already combined before its
+    final count.
     """
-    per_owner = found.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
-    owners = per_owner.groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-    return owners.groupBy("hash").agg(
-        F.sum("repositories").alias("n_repositories"), F.count("*").alias("n_owners")
-    )
+    return found.select("hash", "owner").distinct().groupBy("hash").agg(F.count("*").alias("n_owners"))
 
 
-def scan_secrets(
-    docs: DataFrame,
-    owner: str = "source",
-    repository: str = "doc_id",
-    max_owners: int = 1,
-    max_repositories: int = 3,
-) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 1) -> DataFrame:
     """One row per document: ``doc_id``, ``base`` and ``added`` spans, ``n_live`` and ``n_examples``.
 
     ``base`` holds what the fixed patterns find.  A value that at most
-    ``max_owners`` owners and ``max_repositories`` repositories have counts as
-    live, any other as an example.  ``added`` holds the live candidates that
-    no fixed pattern covers.
-    Null text counts as empty; a null owner or repository is one of its own.
+    ``max_owners`` owners have counts as live, any other as an example.
+    ``added`` holds the live candidates that no fixed pattern covers.
+    Null text counts as empty; a null owner is one of its own.
     Repeated rows are reported each by itself.
     """
     text = F.coalesce("text", F.lit(""))
@@ -120,7 +109,6 @@ def scan_secrets(
         docs.select(
             "doc_id",
             F.col(owner).cast("string").alias("owner"),
-            F.col(repository).cast("string").alias("repository"),
             base.alias("base"),
             _spans(text, CANDIDATE, "owned", fits=lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")).alias("candidates"),
         )
@@ -131,10 +119,10 @@ def scan_secrets(
         .withColumn("row", F.monotonically_increasing_id()),
         "secret-candidates",
     )
-    found = scanned.select("row", "owner", "repository", F.explode(F.concat("base", "candidates")).alias("c")).withColumn(
+    found = scanned.select("row", "owner", F.explode(F.concat("base", "candidates")).alias("c")).withColumn(
         "hash", F.sha2("c.value", 256)
     )
-    copied = (F.col("n_owners") > max_owners) | (F.col("n_repositories") > max_repositories)
+    copied = F.col("n_owners") > max_owners
     verdicts = (
         found.join(ownership(found), "hash")
         .groupBy("row")
