@@ -4,7 +4,8 @@ Every window of a document that is as long as an item gets a SimHash
 fingerprint of its words.  A pair of fingerprints within the radius must agree
 in one of ``RADIUS + 1`` blocks of bits, so looking up the blocks misses none.
 Pairs found that way are compared exactly: the shingles of 5 words, weighted by
-their counts, must overlap by three quarters.
+their counts, must overlap by three quarters.  A document shorter than an item
+is one window, compared exactly with every item that has enough of its shingles.
 """
 
 from __future__ import annotations
@@ -103,11 +104,26 @@ def matches(texts: pa.Array, items: dict[int, Items]) -> list[tuple[int, int, in
     # positions whose shingle any item has; the exact tests below look at these only
     known = {k: np.flatnonzero(_member(shingles[k], every[k])) for k in shingles}
     room = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(hashes))
+
+    def compare(start: int, size: int, its: Items, j: int) -> None:
+        similarity = weighted_similarity(shingles[k][start : start + size], its.shingles[j])
+        key = (int(text_of[start]), int(its.ids[j]))
+        if similarity >= SIMILARITY and similarity > best.get(key, (0.0, 0))[0]:
+            best[key] = (float(similarity), int(start - words.first[text_of[start]]))
+
     for length, its in items.items():
         k = min(SHINGLE, length)
         per_window = length - k + 1
-        need = int(np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * per_window - 1e-9))
         at = known[k]
+        sizes = np.diff(words.first) - k + 1
+        least = np.ceil(SIMILARITY / (1 + SIMILARITY) * (sizes + per_window) - 1e-9)
+        n_known = np.searchsorted(at, words.first[:-1] + sizes) - np.searchsorted(at, words.first[:-1])
+        for text in np.flatnonzero((sizes > 0) & (sizes < per_window) & (n_known >= least)):
+            start = words.first[text]
+            common = np.isin(its.shingles, shingles[k][start : start + sizes[text]]).sum(axis=1)
+            for j in np.flatnonzero(common >= least[text]):
+                compare(start, sizes[text], its, j)
+        need = int(np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * per_window - 1e-9))
         if len(at) < need:
             continue
         spots = np.unique((at[:, None] - np.arange(per_window - need + 1)).ravel())
@@ -120,11 +136,7 @@ def matches(texts: pa.Array, items: dict[int, Items]) -> list[tuple[int, int, in
                 continue
             prints = fingerprints(hashes[part[:, None] + np.arange(length)])
             for i, j in zip(*near_pairs(prints, its.prints)):
-                p = part[i]
-                similarity = weighted_similarity(shingles[k][p : p + per_window], its.shingles[j])
-                key = (int(text_of[p]), int(its.ids[j]))
-                if similarity >= SIMILARITY and similarity > best.get(key, (0.0, 0))[0]:
-                    best[key] = (float(similarity), int(p - words.first[text_of[p]]))
+                compare(part[i], per_window, its, j)
     return [(text, item, start, similarity) for (text, item), (similarity, start) in sorted(best.items())]
 
 
