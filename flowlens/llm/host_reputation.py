@@ -1,7 +1,8 @@
 """Judge urls by short rule lists and, where no rule fits, by their host's reputation.
 
-A host's reputation is the share of its pages that were blocked.  Hosts with
-few pages say little on their own, so each level lends its rate to the next as
+A host's reputation is the share of junk among its pages, measured on their
+html, so the pages to be judged don't vote for their own host.  Hosts with few
+pages say little on their own, so each level lends its rate to the next as
 a beta prior: suffix to registered domain, domain to host.  How much a prior
 counts is estimated from the data: the more the rates of a level differ from
 their parents', the less it weighs.
@@ -14,10 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.quality import RULES as SHARES
+from flowlens.llm.quality import measured
 from flowlens.llm.text_columns import ascii_lower
 from flowlens.session import stored
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: What isn't text of a page: scripts, styles, menus, comments, tags and character codes.
+MARKUP = r"(?is)<(script|style|nav)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?[a-z0-9]{1,31};"
+#: Pages with fewer words say nothing about their host.
+LEAST_WORDS = 20
 #: (verdict, host and path)
 RULES = (
     ("block", "net/"),
@@ -78,6 +85,18 @@ def host_posteriors(outcomes: DataFrame) -> DataFrame:
     return _shrunk(hosts, domains.select("domain", "a", "b"), "domain").select("host", "a", "b")
 
 
+def junk_outcomes(pages: DataFrame) -> DataFrame:
+    """``host`` and ``blocked`` of each page of ``host`` and ``html`` that has enough text to tell.
+
+    A page is junk if more than 30% of its words repeat within it, or if more
+    than 10% of its characters are symbols.
+    """
+    texts = pages.select("host", F.regexp_replace("html", MARKUP, " ").alias("text"))
+    m = F.col("m")
+    junk = (SHARES["repeated_words"](m) > 0.3) | (SHARES["symbols"](m) > 0.1)
+    return measured(texts, ["host"]).where(m.n_words >= LEAST_WORDS).select("doc.host", junk.alias("blocked"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]] = RULES,
@@ -88,8 +107,9 @@ def judge_urls(
 
     A page that a rule fits takes the rule's verdict.  Any other is blocked if
     the lower posterior bound of its host's blocked share (the mean less
-    ``deviations`` standard deviations) exceeds ``max_blocked``.  The labelled
-    outcomes are the rules' own: a page that no rule blocks passed.  A null
+    ``deviations`` standard deviations) exceeds ``max_blocked``.  The outcomes
+    are :func:`junk_outcomes`; without a column ``html`` they are the verdicts
+    of the pages that a rule fits.  A host without outcomes is allowed.  A null
     url, or one without ``://``, has empty host and path.
     """
     url = F.coalesce("url", F.lit(""))
@@ -97,9 +117,11 @@ def judge_urls(
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).select(
         "*", matching_rule(F.col("host"), F.col("path"), rules).alias("found")
     )
-    posteriors = host_posteriors(
-        judged.select("host", F.coalesce(F.col("found.verdict") == "block", F.lit(False)).alias("blocked"))
-    )
+    if "html" in pages.columns:
+        outcomes = junk_outcomes(pages.select(host.alias("host"), "html"))
+    else:
+        outcomes = judged.where("found IS NOT NULL").select("host", (F.col("found.verdict") == "block").alias("blocked"))
+    posteriors = host_posteriors(outcomes)
     a, b = F.col("a"), F.col("b")
     bound = a / (a + b) - deviations * F.sqrt(a * b / (a + b + 1)) / (a + b)
     reputation = stored(posteriors.select("host", bound.alias("blocked_at_least")), "host-reputation")
