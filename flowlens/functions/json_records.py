@@ -28,12 +28,15 @@ def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL when the text is not exactly one JSON value.
 
     The parser ignores what follows the first value, so the text is parsed as
-    the first element of an array that must then have exactly two.
+    the first element of an array whose second is a hash of the text.  Text that
+    holds more than one value, or closes the array itself, can't put its own
+    hash there.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
 
     def alone(v: Column) -> Column:
-        return F.variant_get(v, "$[1]", "variant").isNotNull() & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.try_variant_get(v, "$[1]", "bigint") == mark
 
     # the filter names the parsed value once, so the text is parsed once
     return F.variant_get(F.get(F.filter(F.array(both), alone), F.lit(0)), "$[0]", "variant")

@@ -20,6 +20,7 @@ from flowlens.streaming import lines as lines_stream
 from flowlens.streaming import metrics as metric_stream
 from flowlens.streaming import page_views as pv_stream
 from flowlens.streaming import students as student_stream
+from flowlens.streaming.replay import replay
 from flowlens.streaming.runner import JobFolders, run_until_drained
 
 
@@ -115,19 +116,39 @@ def sensor_window_stream_job(spark: SparkSession, folder: str, timeout_s: float
     return spark.read.parquet(dirs.table("windows"))
 
 
-def visit_dedup_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900,
-                           delay: str = "1 hour") -> DataFrame:
-    """Visits accepted by the stateful 36-hour dedup stream, read back from its sink."""
+def _deduplicated_visits(spark: SparkSession, folder: str, topic: str, time_column: str, out_folder: str | None,
+                         batch_rows: int | None, timeout_s: float) -> DataFrame:
     from flowlens.plans.visits import decode_messages
     from flowlens.streaming import visits as visit_stream
 
-    dirs = JobFolders.fresh(spark, "visit-dedup")
-    decoded = decode_messages(stream_topic_dump(spark, folder, "visit_log")).filter("valid")
-    valid = decoded.select("partition", "offset", "timestamp", "id", "date", "pageId", "userId", "url")
-    q = visit_stream.start_visit_dedup_stream(spark, valid, dirs.table("accepted"), dirs.checkpoint, delay=delay,
-                                              state_partitions=_cluster_cores(spark))
-    run_until_drained(q, timeout_s)
-    return spark.read.parquet(dirs.table("accepted"))
+    dirs = JobFolders(out_folder) if out_folder else JobFolders.fresh(spark, topic)
+
+    def run(messages: DataFrame) -> None:
+        run_until_drained(
+            visit_stream.start_visit_dedup_stream(spark, decode_messages(messages), dirs, time_column), timeout_s)
+
+    replay(read_table(spark, folder, topic), time_column, dirs.table("topic"), run, batch_rows)
+    return visit_stream.read_accepted(spark, dirs, time_column).drop("batch_id", "piece")
+
+
+def visit_dedup_stream_job(spark: SparkSession, folder: str, out_folder: str | None = None,
+                           batch_rows: int | None = None, timeout_s: float = 900) -> DataFrame:
+    """First sightings of visit ids, each forgotten 36 hours after it was accepted.
+
+    The topic is replayed in order of its message times; malformed messages
+    are set aside in a table of their own.  Called again
+    with the same ``out_folder``, the job goes on where it stopped.
+    """
+    return _deduplicated_visits(spark, folder, "visit_log", "timestamp", out_folder, batch_rows, timeout_s)
+
+
+def late_visit_dedup_stream_job(spark: SparkSession, folder: str, out_folder: str | None = None,
+                                batch_rows: int | None = None, timeout_s: float = 900) -> DataFrame:
+    """First sightings of visit ids sent by phones, by arrival: a visit made days ago is not too late.
+
+    An id is forgotten 36 hours after its accepted message arrived.
+    """
+    return _deduplicated_visits(spark, folder, "mobile_visit_log", "arrived_at", out_folder, batch_rows, timeout_s)
 
 
 def text_feed_word_count_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900) -> DataFrame:

@@ -132,25 +132,31 @@ FROM fr WHERE value IS NOT NULL AND host_ip IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
 
+STATUS_ORDER = ["event_time", "timestamp", "partition", "offset"]  # which of two values of a host's field is newer
+
+
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Per (host, metric, field) the entry with the greatest event time.
+    """Per (host, metric, field) the entry with the greatest event time, with its message time and position.
 
     Ties go to the later message by (message time, partition, offset).
     ``max_by`` is an aggregate, so a chatty host is combined per task first.
     """
     order = F.struct("event_ms", "timestamp", "partition", "offset")
     latest = rows.groupBy("host_ip", "name", "field").agg(
-        F.max_by(F.struct("event_time", "value"), order).alias("__l")
+        F.max_by(F.struct("event_time", "value", *STATUS_ORDER[1:]), order).alias("__l")
     )
-    return latest.select("host_ip", "name", "field", F.col("__l.event_time").alias("event_time"),
-                         F.col("__l.value").alias("value"))
+    return latest.select("host_ip", "name", "field", "__l.*")
 
 
 def metric_latest_per_host(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """The latest value of every host metric field, kept in a keyed table (the status board's content)."""
-    table = KeyedTable(spark, out_folder or fresh_folder(spark, "host-status"), ["host_ip", "name", "field"])
-    table.upsert(latest_per_key(host_values(spark, folder)), 0)
-    return table.read()
+    """The latest value of every host metric field, kept in a keyed table (the status board's content).
+
+    Every run adds to the table in ``out_folder``; an older event never
+    replaces a newer one, whichever run brings it.
+    """
+    table = KeyedTable(spark, out_folder or fresh_folder(spark, "host-status"), ["host_ip", "name", "field"], STATUS_ORDER)
+    table.upsert(latest_per_key(host_values(spark, folder)), table.next_batch())
+    return table.read().select("host_ip", "name", "field", "event_time", "value")
 
 
 METRIC_LATEST_PER_HOST_SQL = _METRIC_DECODE_CTE + """

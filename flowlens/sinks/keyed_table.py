@@ -40,6 +40,14 @@ class KeyedTable:
         """Write one batch of new row versions (idempotent per ``batch_id``)."""
         df.write.mode("overwrite").parquet(self._batch_path(batch_id))
 
+    def next_batch(self) -> int:
+        """A batch number above all written so far, for runs that aren't streams."""
+        try:
+            last = self.versions().agg(F.max(BATCH_COLUMN)).first()[0]
+        except AnalysisException:  # nothing written yet
+            return 0
+        return 0 if last is None else int(last) + 1
+
     def initialize(self, df: DataFrame) -> None:
         """Load the starting content as batch ``-1`` (before any stream batch)."""
         self.upsert(df, -1)

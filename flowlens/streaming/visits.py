@@ -1,77 +1,90 @@
 """Streaming visit deduplication that forgets an id 36 hours after accepting it.
 
-Per visit id, a state holds the time of the last accepted message.  A
-message is accepted when the id has no state or it comes at least ``ttl``
-after that time; repeats in between are dropped and do not touch the state.
-The state carries an event-time timeout at ``last accepted + ttl``: once the
-watermark (message time minus ``delay``) passes it, the state is removed, so
-the store only holds ids accepted within the last ``ttl + delay``.  Within a
-micro-batch an id's messages are handled in ``(timestamp, partition,
-offset)`` order; messages older than the watermark are not re-ordered
-across batches.
+A message is accepted when its id was never accepted before, or at least ``ttl``
+ago; repeats in between are dropped and don't extend that time.  The job needs
+no state of its own: what it must remember are the visits it accepted within the
+last ``ttl``, and these are in its output table.  Every micro-batch looks its ids up
+there, in the recent part only, and keeps the first message of each id that is
+left.  That is exact as long as a batch spans less than ``ttl``, so longer ones are
+handled in pieces.
+
+Time is whatever column orders the messages: the message time of a topic read in
+that order, or the arrival time where messages come in long after they were
+made.  No message is dropped for being old.  Equal times go by partition and offset.
+
+Each batch writes folders of its own, with overwrite, and never looks at what an
+earlier attempt at itself has left.  So a stop at any point loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from flowlens.executor_code import ship_by_value
-from flowlens.functions.json_records import VISIT_FIELDS
-from flowlens.streaming.runner import state_partitions as partitions_for_state
-
-OUTPUT_SCHEMA = ("partition int, offset bigint, timestamp timestamp, id string, date string, "
-                 "pageId int, userId string, url string")
-STATE_SCHEMA = "last_accepted_us long"
-TTL_MS = 36 * 3600 * 1000
-
-
-def _dedup_function(ttl_ms: int):
-    ttl_us = ttl_ms * 1000
-
-    def dedup(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in rows["timestamp"].astype("int64") // 1000:  # ns -> µs
-            if last is None or t >= last + ttl_us:
-                keep.append(True)
-                last = int(t)
+
+from flowlens.functions.json_records import VISIT_DDL, VISIT_FIELDS
+from flowlens.operators.dedup import first_per_key
+from flowlens.streaming.runner import JobFolders
+
+TTL_US = 36 * 3600 * 1_000_000
+
+
+def _times(time_column: str) -> list[str]:
+    return list(dict.fromkeys(["timestamp", time_column]))
+
+
+def read_accepted(spark: SparkSession, dirs: JobFolders, time_column: str = "timestamp") -> DataFrame:
+    """The accepted visits written so far."""
+    times = ", ".join(f"{t} timestamp" for t in _times(time_column))
+    schema = f"partition int, offset bigint, {times}, {VISIT_DDL}, batch_id bigint, piece int"
+    return spark.read.schema(schema).parquet(dirs.table("accepted"))
+
+
+def read_malformed(spark: SparkSession, dirs: JobFolders) -> DataFrame:
+    """The messages set aside so far, with their text."""
+    return spark.read.parquet(dirs.table("decoded")).where("NOT valid").drop("valid", "batch_id", *VISIT_FIELDS)
+
+
+def newly_seen(visits: DataFrame, recent: DataFrame, time_column: str, ttl_us: int) -> DataFrame:
+    """The first visit of each id that ``recent`` doesn't hold or has held for ``ttl_us``.
+
+    ``recent`` has at most one row per id, and ``visits`` span less than ``ttl_us``.
+    """
+    known = recent.select("id", F.unix_micros(time_column).alias("__last"))
+    left = visits.join(known, "id", "left")
+    left = left.where(F.col("__last").isNull() | (F.unix_micros(time_column) >= F.col("__last") + F.lit(ttl_us)))
+    return first_per_key(left.select(visits.columns), ["id"], [time_column, "partition", "offset"])
+
+
+def start_visit_dedup_stream(spark: SparkSession, decoded: DataFrame, dirs: JobFolders, time_column: str = "timestamp",
+                             trigger: dict | None = None, ttl_us: int = TTL_US) -> StreamingQuery:
+    """Write accepted visits, and set malformed messages aside, in tables below ``dirs``.
+
+    ``decoded`` is a stream of messages with their position and times,
+    ``valid``, their ``text`` and the visit fields.
+    """
+    columns = ["partition", "offset", *_times(time_column), *VISIT_FIELDS]
+    rows = decoded.select(*columns, "valid", F.when(~F.col("valid"), F.col("text")).alias("value"))
+    at = F.unix_micros(time_column)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        path = f"{dirs.table('decoded')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("valid").parquet(path)
+        visits = session.read.schema(batch.schema).parquet(path).where("valid").select(*columns)
+        low, high = visits.agg(F.min(at), F.max(at)).first()
+        if low is None:
+            low = high = 0  # no valid visits: write an empty table
+        for piece, start in enumerate(range(low, high + 1, ttl_us)):
+            part = visits.where((at >= F.lit(start)) & (at < F.lit(start + ttl_us)))
+            if batch_id or piece:
+                earlier = (F.col("batch_id") < batch_id) | (F.col("batch_id") == batch_id) & (F.col("piece") < piece)
+                recent = read_accepted(session, dirs, time_column).where(
+                    earlier & (F.col(time_column) > F.timestamp_micros(F.lit(start - ttl_us))))
+                part = newly_seen(part, recent, time_column, ttl_us)
             else:
-                keep.append(False)
-        if last is not None:
-            state.update((last,))
-            state.setTimeoutTimestamp(last // 1000 + ttl_ms)
-        accepted = rows[keep]
-        if len(accepted):
-            yield accepted[["partition", "offset", "timestamp", *VISIT_FIELDS]]
-
-    return dedup
-
-
-def accepted_stream(valid_visits: DataFrame, ttl_ms: int = TTL_MS, delay: str = "1 hour") -> DataFrame:
-    """Accepted visits of a stream of decoded valid visits (with message ``timestamp``)."""
-    ship_by_value()
-    watermarked = valid_visits.withWatermark("timestamp", delay)
-    return watermarked.groupBy("id").applyInPandasWithState(
-        _dedup_function(ttl_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def start_visit_dedup_stream(spark: SparkSession, valid_visits: DataFrame, out_path: str, checkpoint: str,
-                             trigger: dict | None = None, ttl_ms: int = TTL_MS,
-                             delay: str = "1 hour", state_partitions: int | None = None) -> StreamingQuery:
-    """Append accepted visits to a Parquet folder (exactly-once file sink)."""
-    writer = (accepted_stream(valid_visits, ttl_ms, delay).writeStream.outputMode("append").format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint)
-              .queryName("visit_dedup_ttl"))
-    with partitions_for_state(spark, state_partitions):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+                part = first_per_key(part, ["id"], [time_column, "partition", "offset"])
+            part.write.mode("overwrite").parquet(f"{dirs.table('accepted')}/batch_id={batch_id}/piece={piece}")
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", dirs.checkpoint)
+    return writer.queryName("visit_dedup_ttl").trigger(**(trigger or {"availableNow": True})).start()

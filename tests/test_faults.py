@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.json_records import parse
 from flowlens.operators.lookup import async_lookup
+from flowlens.plans.metrics import metric_latest_per_host
 from flowlens.sinks.keyed_table import KeyedTable
 from flowlens.sources.tables import stream_table
 
@@ -43,9 +44,25 @@ def test_batches_after_compaction_lose_no_key(spark, workdir):
 
 def test_only_whole_json_texts_parse(spark):
     # made-up malformed messages
-    texts = ['{"id":"a"}', ' {"id":"a"} ', '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '1],[2', "", None]
+    texts = ['{"id":"a"}', ' {"id":"a"} ', '{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '1],[2',
+             '{"id":"a"},0] junk', '{"id":"a"},0', "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse(F.col("t")).isNotNull().alias("ok"))
-    assert [r.ok for r in rows.collect()] == [True, True] + [False] * 6
+    assert [r.ok for r in rows.collect()] == [True, True] + [False] * 8
+
+
+def test_the_status_board_keeps_newer_values_and_other_hosts(spark, workdir):
+    def run(*messages):
+        # made-up metric messages: (offset, host, event time in ms, value)
+        rows = [(0, o, f'{{"name":"mem","timestamp":{t},"field":{{"used":{v}}},"tags":{{"host_ip":"{h}"}}}}') for o, h, t, v in messages]
+        topic = spark.createDataFrame(rows, "partition int, offset bigint, v string")
+        topic = topic.select("partition", "offset", F.timestamp_seconds("offset").alias("timestamp"), F.col("v").cast("binary").alias("value"))
+        topic.write.mode("overwrite").parquet(f"{workdir}/tables/metric_log.parquet")
+        board = metric_latest_per_host(spark, f"{workdir}/tables", f"{workdir}/board")
+        return sorted((r.host_ip, r.value) for r in board.collect())
+
+    assert run((1, "a", 5000, 1.0), (2, "b", 5000, 2.0)) == [("a", 1.0), ("b", 2.0)]
+    assert run((3, "a", 4000, 3.0)) == [("a", 1.0), ("b", 2.0)]
+    assert run((4, "a", 5000, 4.0), (5, "c", 1, 5.0)) == [("a", 4.0), ("b", 2.0), ("c", 5.0)]
 
 
 def test_a_hung_lookup_fails_soon(spark):

@@ -30,7 +30,7 @@ def test_word_count_stream_equals_batch(spark, sf001):
                          "window_start", "window_end", "token", "count").toPandas())
 
 
-def test_visit_dedup_stream_equals_batch_rule_in_one_batch(spark, sf001):
+def test_visit_dedup_stream_equals_batch_rule(spark, sf001):
     got = jobs.visit_dedup_stream_job(spark, sf001).select("partition", "offset")
     want = visits.visit_dedup_ttl_job(spark, sf001).select("partition", "offset")
     assert_same_rows(got.toPandas(), want.toPandas())

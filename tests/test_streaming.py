@@ -18,9 +18,9 @@ from flowlens.streaming import metrics as metric_stream
 from flowlens.streaming import page_views as pv_stream
 from flowlens.streaming import students as student_stream
 from flowlens.streaming.lines import start_tagged_lines_stream
-from flowlens.streaming.runner import run_until_drained
+from flowlens.streaming.runner import JobFolders, run_until_drained
 from flowlens.streaming.sensors import SENSOR_SCHEMA, rows_dropped_by_watermark, windowed_means
-from flowlens.streaming.visits import accepted_stream
+from flowlens.streaming.visits import read_accepted, start_visit_dedup_stream
 
 UTC = dt.timezone.utc
 MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary"
@@ -143,20 +143,17 @@ def test_visit_stream_dedup_matches_batch_rule(spark, workdir):
     src = f"{workdir}/visits"
     rows = [(0, i, _t(h * hour), "v") for i, h in enumerate([1, 20, 36, 37, 72, 73])] + [(1, 0, _t(5 * hour), "w")]
     schema = "partition int, offset bigint, timestamp timestamp, id string"
+    dirs = JobFolders(f"{workdir}/job")
     for name, part in [("b0", rows[:3]), ("b1", rows[3:])]:
         spark.createDataFrame(part, schema).select(
             "partition", "offset", "timestamp", "id", F.lit(None).cast("string").alias("date"),
             F.lit(None).cast("int").alias("pageId"), F.lit(None).cast("string").alias("userId"),
-            F.lit(None).cast("string").alias("url")).coalesce(1).write.parquet(f"{src}/{name}")
-    stream = (spark.readStream.schema(spark.read.parquet(f"{src}/b0").schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(src))
-    q = (accepted_stream(stream).writeStream.outputMode("append").format("memory").queryName("visit_ttl_test")
-         .option("checkpointLocation", f"{workdir}/ckpt").start())
-    try:
-        q.processAllAvailable()
-        got = sorted((r.id, r.offset) for r in spark.table("visit_ttl_test").collect())
-    finally:
-        q.stop()
+            F.lit(None).cast("string").alias("url"), F.lit(True).alias("valid"), F.lit("{}").alias("text"),
+        ).coalesce(1).write.parquet(f"{src}/{name}")
+        stream = (spark.readStream.schema(spark.read.parquet(f"{src}/b0").schema)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        run_until_drained(start_visit_dedup_stream(spark, stream, dirs), 300)
+    got = sorted((r.id, r.offset) for r in read_accepted(spark, dirs).collect())
     assert got == [("v", 0), ("v", 3), ("v", 5), ("w", 0)]
 
 
