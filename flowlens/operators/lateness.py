@@ -1,47 +1,71 @@
-"""Which rows a record-at-a-time watermark drops, computed in batch.
-
-A stream that advances its watermark after every row drops a row when its
-window has already closed: the row's window end is at or before
-``M - delay``, where ``M`` is the greatest event time among rows that arrived
-strictly earlier.  ``M`` is a global running maximum in arrival order.
-
-``M`` depends only on a row's arrival time, so it is computed once per
-distinct arrival instant: rows are first reduced to the latest event time per
-arrival instant (a partial aggregation, so a bulk load stamped with one
-arrival time costs one row per task), the running maximum runs over those
-instants with the bucketed helper of :mod:`flowlens.operators.ordered`
-(arrival-second buckets hold at most a million distinct instants), and the
-result is joined back to the rows on the arrival time.
+"""Which readings a watermark drops, under two rules for when it advances.
+
+A reading is late when its window ended at or before ``M - delay``, where ``M``
+is the greatest event time among readings that arrived earlier.
+
+* :func:`flag_late_rows`: the watermark advances with every arrival, so ``M``
+  covers all that arrived strictly earlier.
+* :func:`flag_late_batches`: it advances between micro-batches, each of which
+  holds the arrivals of one interval.  ``M`` covers the batches before the last one.
+
+Both can start from what earlier rows have left, so a stream that calls them on
+one slice after the other gets the same answer as one call on all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.timecols import US_PER_SECOND, window_end
-from flowlens.operators.ordered import running_max, with_bucket
+from flowlens.functions.timecols import window_end
+from flowlens.operators.ordered import exclusive_prefix
+from flowlens.operators.ranges import latest_before
+from flowlens.session import stored
+
+
+class Clock(NamedTuple):
+    """The greatest event times that earlier readings have left: of all, and of all but the last micro-batch."""
 
+    latest: int | None = None
+    latest_but_last: int | None = None
 
-def flag_late_rows(
-    df: DataFrame,
-    event_ms: str = "timestamp",
-    arrived_at: str = "arrived_at",
-    size_ms: int = 1000,
-    delay_ms: int = 5000,
-    bucket_us: int = US_PER_SECOND,
-) -> DataFrame:
+
+def _flagged(rows: DataFrame, watermark: Column, event_ms: str, size_ms: int) -> DataFrame:
+    rows = rows.withColumn("window_end", window_end(event_ms, size_ms)).withColumn("watermark", watermark)
+    return rows.withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
+
+
+def flag_late_rows(df: DataFrame, event_ms: str = "timestamp", arrived_at: str = "arrived_at", size_ms: int = 1000,
+                   delay_ms: int = 5000, clock: Clock = Clock()) -> DataFrame:
     """Add ``window_end`` (ms), ``watermark`` (ms, null when nothing arrived
-    earlier) and ``late`` (boolean) to every row."""
+    earlier) and ``late`` (boolean) to every row.  Rows without an arrival time are left out."""
     rows = df.withColumn("__arrival_us", F.unix_micros(F.col(arrived_at)))
-    instants = rows.groupBy("__arrival_us").agg(F.max(event_ms).alias("__latest"))
-    instants = with_bucket(instants, "__arrival_us", bucket_us, "__abucket")
-    instants = running_max(instants, [], "__arrival_us", "__latest", bucket="__abucket",
-                           strict=True, out="__seen_max").select("__arrival_us", "__seen_max")
-    rows = rows.join(instants, "__arrival_us")
-    rows = rows.withColumn("window_end", window_end(event_ms, size_ms))
-    rows = rows.withColumn("watermark", F.col("__seen_max") - F.lit(delay_ms))
-    rows = rows.withColumn(
-        "late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-    )
-    return rows.drop("__arrival_us", "__seen_max")
+    rows = latest_before(rows, "__arrival_us", event_ms, "__seen", clock.latest)
+    return _flagged(rows, F.col("__seen") - F.lit(delay_ms), event_ms, size_ms).drop("__arrival_us", "__seen")
+
+
+def flag_late_batches(df: DataFrame, interval_us: int, event_ms: str = "timestamp", arrived_at: str = "arrived_at",
+                      size_ms: int = 1000, delay_ms: int = 5000, clock: Clock = Clock()) -> tuple[DataFrame, Clock]:
+    """As :func:`flag_late_rows`, with one watermark per interval of arrival, and the clock for what follows.
+
+    The watermark is never below 0, and 0 for the first two micro-batches.
+    Intervals without readings are no micro-batches.  ``df`` must hold its intervals whole.
+    """
+    batch = F.floor(F.unix_micros(F.col(arrived_at)) / F.lit(interval_us)).cast("bigint")
+    rows = df.withColumn("__batch", batch)
+    batches = rows.where(F.col("__batch").isNotNull()).groupBy("__batch").agg(F.max(event_ms).alias("__latest"))
+    before = exclusive_prefix(batches, [], "__batch", "__latest", "max", "__before")
+    batches = stored(batches.join(before, "__batch"), "arrival-batches")
+    but_one = exclusive_prefix(batches, [], "__batch", "__before", "last", "__before_previous")
+    first = F.col("__before").isNull()
+    watermarks = stored(batches.join(but_one, "__batch").select(
+        "__batch", F.when(first, F.lit(clock.latest_but_last)).otherwise(
+            F.greatest(F.lit(clock.latest), F.col("__before_previous"))).cast("bigint").alias("__seen")), "watermarks")
+    latest, but_last = batches.agg(F.max("__latest"), F.max_by("__before", "__batch")).first()
+    greatest = lambda *values: max((v for v in values if v is not None), default=None)
+    # without arrivals, the last micro-batch is still the one before
+    after = Clock(greatest(clock.latest, latest), greatest(clock.latest, but_last)) if latest is not None else clock
+    watermark = F.greatest(F.coalesce(F.col("__seen") - F.lit(delay_ms), F.lit(0)), F.lit(0))
+    return _flagged(rows.join(watermarks, "__batch"), watermark, event_ms, size_ms).drop("__batch", "__seen"), after

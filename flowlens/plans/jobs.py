@@ -99,6 +99,46 @@ SELECT value || ' 5' AS line FROM text_feed
 """
 
 
+def _window_sums(spark: SparkSession, folder: str, interval_us: int | None, out_folder: str | None,
+                 batch_rows: int | None, timeout_s: float) -> DataFrame:
+    from flowlens.streaming.window_sums import read_sums, start_window_sums_stream
+
+    dirs = JobFolders(out_folder) if out_folder else JobFolders.fresh(spark, "sensor-windows")
+
+    def run(readings: DataFrame) -> None:
+        run_until_drained(start_window_sums_stream(spark, readings, dirs, interval_us), timeout_s)
+
+    table = read_table(spark, folder, "sensor_readings").select("id", "timestamp", "temperature", "arrived_at")
+    replay(table, "arrived_at", dirs.table("readings"), run, batch_rows, interval_us or 1)
+    return read_sums(spark, dirs)
+
+
+def sensor_average_stream_job(spark: SparkSession, folder: str, out_folder: str | None = None,
+                              batch_rows: int | None = None, timeout_s: float = 900) -> DataFrame:
+    """Per sensor, mean Celsius per 1 s window, without readings that missed the watermark.
+
+    Readings are replayed in order of arrival.  A reading is late when its
+    window ended at least 5 s before the latest event time that arrived earlier.
+    Called again with the same ``out_folder``, the job goes on where it stopped.
+    """
+    from flowlens.streaming.window_sums import window_means
+
+    return window_means(_window_sums(spark, folder, None, out_folder, batch_rows, timeout_s))
+
+
+def sensor_interval_average_stream_job(spark: SparkSession, folder: str, interval_s: int = 3600,
+                                       out_folder: str | None = None, batch_rows: int | None = None,
+                                       timeout_s: float = 900) -> DataFrame:
+    """As :func:`sensor_average_stream_job`, with a watermark that moves once per ``interval_s`` of arrival.
+
+    This is how a micro-batch engine with that trigger interval would judge
+    lateness: by what had arrived two intervals ago.
+    """
+    from flowlens.streaming.window_sums import window_means
+
+    return window_means(_window_sums(spark, folder, interval_s * 1_000_000, out_folder, batch_rows, timeout_s))
+
+
 def sensor_window_stream_job(spark: SparkSession, folder: str, timeout_s: float = 900) -> DataFrame:
     """Sensor window means appended by the watermarked stream (Spark's micro-batch watermark).
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.timecols import US_PER_SECOND
 from flowlens.operators.heavy_hitters import heavy_hitters
-from flowlens.operators.ordered import running_count, with_bucket
+from flowlens.operators.ranges import running_count
 from flowlens.sources.topics import message_text, read_topic_dump
 
 TOPIC = "page_view_log"
@@ -42,13 +41,11 @@ SELECT decode(value) AS app_id, count(*) AS pv FROM page_view_log WHERE value IS
 def page_view_running_history(spark: SparkSession, folder: str) -> DataFrame:
     """For every view, its app's running total up to and including it.
 
-    A per-app window would put a hot app into one task; the running count is
-    bucketed by second instead (see :mod:`flowlens.operators.ordered`).
+    A per-app window would put a hot app into one task; here every task counts a
+    stretch of time (see :mod:`flowlens.operators.ranges`).
     """
-    df = views(spark, folder).withColumn("__t", F.unix_micros("timestamp"))
-    df = with_bucket(df, "__t", US_PER_SECOND)
-    df = running_count(df, ["app_id"], ["__t", "partition", "offset"], out="pv")
-    return df.select("partition", "offset", "timestamp", "app_id", "pv")
+    rows = views(spark, folder).select("partition", "offset", "timestamp", "app_id")
+    return running_count(rows, "app_id", ["timestamp", "partition", "offset"], out="pv")
 
 
 PAGE_VIEW_RUNNING_HISTORY_SQL = """
