@@ -1,64 +1,25 @@
-"""Frequent items from a small, mergeable summary (Misra-Gries).
-
-Each task keeps at most ``k`` counters over its rows, folding in one Arrow
-batch at a time: batch counts are added, and whenever more than ``k``
-counters exist the ``(k+1)``-th largest count is subtracted from all of them
-and the non-positive ones are dropped.  A task's counter underestimates an
-item's count by at most ``n_task / (k + 1)``, so the per-item sums of all
-task summaries underestimate by at most ``N / (k + 1)`` in total (Agarwal et
-al., "Mergeable Summaries", PODS 2012).  Only ``k`` rows per task cross the
-shuffle, whatever the number of distinct items.
-"""
+"""Frequent items from a small summary that tasks build on their own and merge."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
-
-from flowlens.executor_code import ship_by_value
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "item string, cnt bigint, is_total boolean"
-
-
-def _summaries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            counts = pdf[column].value_counts(dropna=True)
-            total += int(counts.sum())
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype(object), "cnt": counters.values.astype("int64"),
-                            "is_total": False})
-        tail = pd.DataFrame({"item": [None], "cnt": [total], "is_total": [True]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    return summarize
-
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1999,
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000,
                   report_fraction: float = 0.95) -> DataFrame:
     """Items holding at least ``share`` of the non-null rows, with estimated counts.
 
-    Estimates are within ``N / (k + 1)`` below the true count.  Items whose
-    estimate reaches ``report_fraction * share * N`` are reported, so with the
-    defaults every item at or above 1% is reported, no item below 0.9% is,
-    and each estimate is within 0.05% of ``N``.
+    Spark's frequent-items sketch keeps ``tracked`` counters per task and is off
+    by at most ``3.5 / tracked`` of all rows.  Items whose estimate reaches
+    ``report_fraction * share`` of them are reported, so with the defaults every
+    item at or above 1% is reported and no item below 0.9% is.
     """
-    ship_by_value()
-    s = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summaries(column, k), SUMMARY_SCHEMA
-    )
-    total = s.filter("is_total").agg(F.sum("cnt").alias("__n"))
-    estimates = s.filter(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("estimate"))
-    # ``total`` is a single row; broadcasting it is bounded by construction.
-    return (estimates.crossJoin(F.broadcast(total))
-                     .filter(F.col("estimate") >= F.lit(report_fraction * share) * F.col("__n"))
-                     .select(F.col("item").alias(column), F.col("estimate").cast("bigint").alias("estimate")))
+    most = ceil(1 / (share * report_fraction)) + 1  # no more items can hold such a share
+    rows = df.select(F.col(column).alias("__item")).where(F.col("__item").isNotNull())
+    found = rows.agg(F.expr(f"approx_top_k(__item, {most}, {tracked})").alias("__top"), F.count(F.lit(1)).alias("__n"))
+    items = found.select("__n", F.inline("__top").alias("item", "count"))
+    return items.where(F.col("count") >= F.lit(report_fraction * share) * F.col("__n")).select(
+        F.col("item").alias(column), F.col("count").cast("bigint").alias("estimate"))

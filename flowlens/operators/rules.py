@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.operators.ordered import previous_in_order, with_bucket
+from flowlens.session import materialize
+
 RULE_FIELDS = ["id", "name", "type", "measurement", "expression", "threshold", "level",
                "target_type", "target_id", "webhook"]
 BROADCAST_ROW_LIMIT = 1_000_000  # rule versions beyond this are joined by shuffle instead
@@ -85,10 +88,10 @@ def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
     text.  ``threshold`` is the rule text without surrounding spaces read as
     a number (null when it is not one).  The live rule versions are broadcast
     when they pass the row-count check, so the metric side is never shuffled
-    for the match.
+    for the match.  Each value is looked up once for its host and once for its cluster.
     """
     live = versions.filter(~F.col("deleted")).select(
-        F.col("id").alias("rule_id"), "type", "measurement", "level", "target_type", "target_id",
+        F.col("id").alias("rule_id"), "type", "measurement", "level", "webhook", "target_type", "target_id",
         F.trim("threshold").try_cast("double").alias("threshold"), "valid_from", "valid_to",
     )
     rules = sized_broadcast(live)
@@ -96,18 +99,17 @@ def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
         "__poll", F.floor(F.unix_micros("timestamp") / F.lit(US_PER_MINUTE)) * F.lit(US_PER_MINUTE)
     )
 
-    def match(target_type: str, target_col: str) -> DataFrame:
-        r = rules.filter(F.col("target_type") == target_type)
-        cond = [
-            facts["name"] == r["type"], facts["field"] == r["measurement"], facts[target_col] == r["target_id"],
-            r["valid_from"] <= facts["__poll"],
-            F.coalesce(facts["__poll"] < r["valid_to"], F.lit(True)),
-        ]
-        return facts.join(r, on=cond).select(
-            "partition", "offset", "timestamp", "rule_id", "level", "host_ip", "field", "value", "threshold"
-        )
-
-    return match("machine", "host_ip").unionByName(match("cluster", "cluster"))
+    target = lambda kind, column: F.struct(F.lit(kind).alias("target_type"), F.col(column).alias("target_id"))
+    facts = facts.select("*", F.inline(F.array(target("machine", "host_ip"), target("cluster", "cluster"))))
+    cond = [
+        facts["name"] == rules["type"], facts["field"] == rules["measurement"],
+        facts["target_type"] == rules["target_type"], facts["target_id"] == rules["target_id"],
+        rules["valid_from"] <= facts["__poll"],
+        F.coalesce(facts["__poll"] < rules["valid_to"], F.lit(True)),
+    ]
+    return facts.join(rules, on=cond).select(
+        "partition", "offset", "timestamp", "rule_id", "level", "webhook", "host_ip", "field", "value", "threshold"
+    )
 
 
 def threshold_alerts(fields: DataFrame, versions: DataFrame) -> DataFrame:
@@ -121,6 +123,30 @@ def threshold_alerts(fields: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def threshold_changes(values: DataFrame, keys: Sequence[str] = ("rule_id", "host_ip"),
+                      earlier: DataFrame | None = None) -> DataFrame:
+    """The values at which a host first exceeds a rule's threshold, or is first back below it.
+
+    ``values`` are matches of :func:`rule_matches`; those without a host or
+    a numeric threshold don't count.  ``event`` is ``firing`` or ``resolved``; they
+    alternate per ``keys``, and the first is ``firing``.  ``earlier`` holds such events from before
+    ``values``, of which the last of each key says how things stood.  A hot
+    host is split by time.
+    """
+    rows = values.where(F.col("host_ip").isNotNull() & F.col("threshold").isNotNull()).select(
+        "*", (F.col("value") > F.col("threshold")).alias("__above"), F.lit(False).alias("__told"))
+    if earlier is not None:
+        order = F.struct("timestamp", "partition", "offset")
+        last = earlier.groupBy(*keys).agg(F.max_by(F.struct("timestamp", "partition", "offset", "event"), order).alias("__l"))
+        last = last.select(*keys, "__l.*").withColumn("__above", F.col("event") == "firing").drop("event")
+        rows = rows.unionByName(last.withColumn("__told", F.lit(True)), allowMissingColumns=True)
+    rows = materialize(with_bucket(rows.withColumn("__t", F.unix_micros("timestamp")), "__t", 60 * US_PER_MINUTE))
+    rows = previous_in_order(rows, keys, ["__t", "partition", "offset"], ["__above"], out="__prev")
+    changed = ~F.col("__told") & (F.col("__above") != F.coalesce("__prev.__above", F.lit(False)))
+    event = F.when(F.col("__above"), "firing").otherwise("resolved")
+    return rows.where(changed).withColumn("event", event).drop("__above", "__told", "__t", "_bucket", "__prev")
+
+
 def days_in_force(versions: DataFrame) -> DataFrame:
     """``(rule_id, day)`` for every UTC day on which a live version of the rule holds.
 

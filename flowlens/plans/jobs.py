@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators.rules import RefreshingSnapshot
+from flowlens.session import stored
 from flowlens.sinks import text_lines
 from flowlens.sinks.keyed_table import KeyedTable
 from flowlens.sources.tables import read_table, stream_table
@@ -75,11 +77,11 @@ def topic_tail_text(spark: SparkSession, folder: str, out_folder: str | None = N
     """Tail the metric topic into a text folder: one line per message value.
 
     Returns the lines written with their message position; reading the
-    folder back gives the same multiset of lines.
+    folder back gives the same multiset of lines.  The topic is read once.
     """
-    msgs = read_topic_dump(spark, folder, "metric_log").select(
+    msgs = stored(read_topic_dump(spark, folder, "metric_log").select(
         "partition", "offset", message_text("value").alias("line")
-    ).filter(F.col("line").isNotNull())
+    ).filter(F.col("line").isNotNull()), "tailed-messages")
     target = out_folder or JobFolders.fresh(spark, "topic-tail").table("lines")
     text_lines.write_lines(msgs, target)
     return msgs
@@ -215,3 +217,23 @@ def metric_alert_stream_job(spark: SparkSession, folder: str, timeout_s: float =
     run_until_drained(q, timeout_s)
     return spark.read.parquet(dirs.table("alerts")).select(
         "partition", "offset", "rule_id", "level", "host_ip", "field", "value", "threshold")
+
+
+def metric_alert_notify_job(spark: SparkSession, folder: str, out_folder: str | None = None,
+                            batch_rows: int | None = None, timeout_s: float = 900) -> DataFrame:
+    """Notifications for the hosts of a fleet: when one exceeds a rule's threshold, and when it is back.
+
+    The fleet's metrics are replayed in order of their message times.  Called
+    again with the same ``out_folder``, the job goes on where it stopped.
+    """
+    from flowlens.streaming.alerts import read_notifications, start_notification_stream
+
+    dirs = JobFolders(out_folder) if out_folder else JobFolders.fresh(spark, "metric-notifications")
+    rules = RefreshingSnapshot(lambda: read_table(spark, folder, "rule_history"))
+
+    def run(messages: DataFrame) -> None:
+        run_until_drained(start_notification_stream(
+            spark, messages, rules.current, dirs.table("notifications"), dirs.checkpoint, snapshot=rules), timeout_s)
+
+    replay(read_table(spark, folder, "fleet_metric_log"), "timestamp", dirs.table("topic"), run, batch_rows)
+    return read_notifications(spark, dirs.table("notifications")).drop("timestamp", "batch_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.text import WORD_RUNS, WORD_SEPARATORS, explode_tokens
 from flowlens.session import fresh_folder
-from flowlens.sinks.text_lines import write_lines
+from flowlens.sinks.text_lines import read_lines, write_lines
 from flowlens.sources.tables import read_table
 
 TABLE = "poems"
@@ -51,13 +51,16 @@ def token_pairs(lines: DataFrame, pattern: str = WORD_SEPARATORS, suffix: str =
 def poem_tokenizer_job(spark: SparkSession, folder: str, suffix: str = "", out_folder: str | None = None) -> DataFrame:
     """Every word occurrence of the verse, with the job's suffix, paired with 1.
 
-    The pairs are also written as text lines ``(token,1)``, to ``out_folder``
-    or a fresh folder.
+    The pairs are written as text lines ``(token,1)``, to ``out_folder`` or a
+    fresh folder, and read back from there.
     """
     pairs = token_pairs(verse_lines(spark, folder), WORD_SEPARATORS, suffix)
     lines = pairs.select(F.format_string("(%s,%d)", "token", "n").alias("line"))
-    write_lines(lines, out_folder or fresh_folder(spark, "token-pairs"))
-    return pairs
+    out = out_folder or fresh_folder(spark, "token-pairs")
+    write_lines(lines, out)
+    line = F.col("line")
+    return read_lines(spark, out).select(
+        F.substring(line, F.lit(2), F.length(line) - F.lit(4)).alias("token"), F.lit(1).alias("n"))
 
 
 POEM_TOKENIZER_JOB_SQL = """

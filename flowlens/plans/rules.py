@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.timecols import utc_day
-from flowlens.operators.rules import days_in_force, minute_snapshots, rule_matches, rule_versions, threshold_alerts
+from flowlens.operators.rules import (
+    RefreshingSnapshot, days_in_force, minute_snapshots, rule_matches, rule_versions, threshold_alerts,
+)
 from flowlens.plans.metrics import field_rows, valid_metrics
 from flowlens.sources.tables import read_table
 
@@ -24,8 +26,11 @@ def _epoch_us(t: dt.datetime) -> int:
 
 def rule_refresh(spark: SparkSession, folder: str, first_poll: dt.datetime = FIRST_POLL,
                  last_poll: dt.datetime = LAST_POLL) -> DataFrame:
-    """The rule snapshot each minute's poll sees, fields mapped by name."""
-    versions = rule_versions(read_table(spark, folder, TABLE))
+    """The rule snapshot each minute's poll sees, fields mapped by name.
+
+    The rule table comes through the snapshot that streams reload every minute.
+    """
+    versions = rule_versions(RefreshingSnapshot(lambda: read_table(spark, folder, TABLE)).current())
     return minute_snapshots(versions, _epoch_us(first_poll), _epoch_us(last_poll))
 
 
@@ -72,6 +77,36 @@ WHERE NOT iv.deleted AND fr.value > TRY_CAST(trim(iv.threshold) AS DOUBLE)
 """
 
 
+METRIC_ALERT_NOTIFY_JOB_SQL = """
+WITH m AS (SELECT partition, "offset", "timestamp", decode(value) AS txt FROM fleet_metric_log),
+j AS (SELECT *, CASE WHEN json_valid(txt) THEN txt::JSON END AS j FROM m),
+d AS (SELECT partition, "offset", "timestamp", j, j->>'$.name' AS name,
+             CASE WHEN json_type(j, '$.tags') = 'OBJECT' AND json_type(j, '$.tags.host_ip') = 'VARCHAR'
+                  THEN j->>'$.tags.host_ip' END AS host_ip,
+             CASE WHEN json_type(j, '$.tags') = 'OBJECT' AND json_type(j, '$.tags.cluster') = 'VARCHAR'
+                  THEN j->>'$.tags.cluster' END AS cluster
+      FROM j WHERE json_type(j, '$.name') = 'VARCHAR' AND json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')),
+fr AS (SELECT d.*, e.key AS field,
+              CASE WHEN e.type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(e.value AS DOUBLE) END AS value
+       FROM d, json_each(d.j, '$.field') AS e WHERE json_type(d.j, '$.field') = 'OBJECT'),
+v AS (SELECT DISTINCT * FROM rule_history),
+iv AS (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS valid_to FROM v),
+m2 AS (SELECT fr.partition, fr."offset", fr."timestamp", iv.id AS rule_id, fr.host_ip, fr.value,
+              TRY_CAST(trim(iv.threshold) AS DOUBLE) AS threshold, iv.level, iv.webhook
+       FROM fr JOIN iv ON iv.type = fr.name AND iv.measurement = fr.field
+         AND ((iv.target_type = 'machine' AND iv.target_id = fr.host_ip)
+              OR (iv.target_type = 'cluster' AND iv.target_id = fr.cluster))
+         AND iv.changed_at <= date_trunc('minute', fr."timestamp")
+         AND (iv.valid_to IS NULL OR date_trunc('minute', fr."timestamp") < iv.valid_to)
+       WHERE NOT iv.deleted AND fr.host_ip IS NOT NULL AND fr.value IS NOT NULL
+         AND TRY_CAST(trim(iv.threshold) AS DOUBLE) IS NOT NULL)
+SELECT partition, "offset", rule_id, host_ip, CASE WHEN value > threshold THEN 'firing' ELSE 'resolved' END AS event,
+       value, threshold, level, webhook
+FROM m2 QUALIFY (value > threshold) <> coalesce(lag(value > threshold) OVER (
+    PARTITION BY rule_id, host_ip ORDER BY "timestamp", partition, "offset"), false)
+"""
+
+
 def metric_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per alert rule and UTC day in force: metric values it applied to and alerts it fired.
 

@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.recurrence import DEFAULT_BOUND, DEFAULT_MAX_STEPS, iterate_until, widening_step
+from flowlens.session import stored
 from flowlens.sinks.written import written
 from flowlens.sources.tables import read_table
 
 TABLE = "seed_pairs"
 
 
-def seed_recurrence_job(spark: SparkSession, folder: str, bound: int = DEFAULT_BOUND,
-                        max_steps: int = DEFAULT_MAX_STEPS, out_folder: str | None = None) -> DataFrame:
-    """Final pair and step count of the recurrence for every seed row.
-
-    The seeds that reached the bound are also written as a table, to
-    ``out_folder`` or a fresh folder.
-    """
-    seeds = read_table(spark, folder, TABLE)
+def recurrence_results(seeds: DataFrame, bound: int = DEFAULT_BOUND, max_steps: int = DEFAULT_MAX_STEPS) -> DataFrame:
+    """Final pair and step count of the recurrence for every seed row."""
     r = iterate_until(F.col("a"), F.col("b"), bound, max_steps)
-    results = seeds.select("a", "b", r.alias("__r")).select(
+    return seeds.select("a", "b", r.alias("__r")).select(
         "a", "b", F.col("__r.finished").alias("finished"), F.col("__r.x").alias("x"),
         F.col("__r.y").alias("y"), F.col("__r.steps").alias("steps"),
     )
+
+
+def seed_recurrence_job(spark: SparkSession, folder: str, bound: int = DEFAULT_BOUND,
+                        max_steps: int = DEFAULT_MAX_STEPS, out_folder: str | None = None) -> DataFrame:
+    """Results for every seed row; those of seeds that reached the bound are also written as a table.
+
+    The table goes to ``out_folder`` or a fresh folder.  The recurrence runs once.
+    """
+    results = stored(recurrence_results(read_table(spark, folder, TABLE), bound, max_steps), "seed-results")
     written(results.filter("finished"), "finished-seeds", out_folder)
     return results
 
@@ -63,5 +67,5 @@ FROM seed_pairs WHERE a IS NOT NULL AND b IS NOT NULL
 
 def recurrence_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Seed rows per number of steps to finish; unfinished rows under a null step count."""
-    r = seed_recurrence_job(spark, folder).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    return r.groupBy("steps").agg(F.count(F.lit(1)).alias("seeds"))
+    seeds = read_table(spark, folder, TABLE).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    return recurrence_results(seeds).groupBy("steps").agg(F.count(F.lit(1)).alias("seeds"))

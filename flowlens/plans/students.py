@@ -17,7 +17,7 @@ from flowlens.functions.json_records import (
 from flowlens.functions.timecols import US_PER_SECOND, utc_day
 from flowlens.operators.dedup import first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
-from flowlens.session import fresh_folder, materialize
+from flowlens.session import fresh_folder, materialize, stored
 from flowlens.sinks.text_lines import write_lines
 from flowlens.sources.tables import read_table
 from flowlens.sources.topics import message_text, read_topic_dump, spread
@@ -77,8 +77,11 @@ def record_line(id_: str = "id", name: str = "name", password: str = "password",
 
 
 def student_table_dump(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Every table row once as a record line, written as text to ``out_folder`` or a fresh folder."""
-    lines = read_table(spark, folder, TABLE).select("id", record_line().alias("line"))
+    """Every table row once as a record line, written as text to ``out_folder`` or a fresh folder.
+
+    The table is read once; text and result come from that copy.
+    """
+    lines = stored(read_table(spark, folder, TABLE).select("id", record_line().alias("line")), "student-records")
     write_lines(lines, out_folder or fresh_folder(spark, "student-lines"))
     return lines
 

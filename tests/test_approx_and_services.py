@@ -42,12 +42,12 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 
 def test_heavy_hitters_with_tiny_summaries(spark):
-    # Many distinct items and a small summary: estimates still within N / (k + 1).
+    # Many distinct items and a small summary: estimates still within 1% of the rows.
     df = spark.range(0, 20000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("x")
     ).repartition(4)
-    got = {r.x: r.estimate for r in heavy_hitters(df, "x", share=0.01, k=99).collect()}
-    assert "hot" in got and 6667 - 20000 / 100 <= got["hot"] <= 6667
+    got = {r.x: r.estimate for r in heavy_hitters(df, "x", share=0.01, tracked=350).collect()}
+    assert "hot" in got and abs(got["hot"] - 6667) <= 20000 / 100
 
 
 def test_sensor_quantiles_within_rank_error(spark, sf001):
