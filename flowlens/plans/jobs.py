@@ -22,10 +22,13 @@ from flowlens.streaming import lines as lines_stream
 from flowlens.streaming import metrics as metric_stream
 from flowlens.streaming import page_views as pv_stream
 from flowlens.streaming import students as student_stream
-from flowlens.streaming.replay import replay
+from flowlens.streaming.replay import land_offsets, landed_stream, replay
 from flowlens.streaming.runner import JobFolders, run_until_drained
 
 
+TOPICS = ["visit_log", "page_view_log", "metric_log", "student_log", "mobile_visit_log", "fleet_metric_log"]
+
+
 def _cluster_cores(spark: SparkSession) -> int:
     """State partitions for a new stateful stream: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism
@@ -237,3 +240,28 @@ def metric_alert_notify_job(spark: SparkSession, folder: str, out_folder: str |
 
     replay(read_table(spark, folder, "fleet_metric_log"), "timestamp", dirs.table("topic"), run, batch_rows)
     return read_notifications(spark, dirs.table("notifications")).drop("timestamp", "batch_id")
+
+
+def topic_archive_job(spark: SparkSession, folder: str, out_folder: str | None = None, batch_rows: int = 100_000,
+                      timeout_s: float = 900) -> DataFrame:
+    """All messages of every topic in one table by topic and day, taken at most ``batch_rows`` at a time.
+
+    Called again with the same ``out_folder``, the job adds only what is new.
+    """
+    from flowlens.streaming.archive import read_archive, start_archive_stream
+
+    dirs = JobFolders(out_folder) if out_folder else JobFolders.fresh(spark, "topic-archive")
+    for topic in TOPICS:
+        messages = read_table(spark, folder, topic)
+        for _ in land_offsets(messages, dirs.table(f"landed/{topic}"), batch_rows):
+            stream = landed_stream(spark, dirs.table(f"landed/{topic}"), messages.schema)
+            run_until_drained(start_archive_stream(
+                spark, stream, topic, dirs.table("archive"), f"{dirs.checkpoint}/{topic}"), timeout_s)
+    return read_archive(spark, dirs.table("archive"))
+
+
+TOPIC_ARCHIVE_JOB_SQL = " UNION ALL ".join(
+    f"""SELECT '{topic}' AS topic, CAST("timestamp" AS DATE) AS day, partition, "offset", "timestamp", value,
+               {'arrived_at' if topic == 'mobile_visit_log' else 'CAST(NULL AS TIMESTAMPTZ)'} AS arrived_at FROM {topic}"""
+    for topic in TOPICS
+)

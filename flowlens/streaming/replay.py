@@ -70,6 +70,37 @@ def land(table: DataFrame, time_column: str, folder: str, batch_rows: int | None
         yield i
 
 
+def land_offsets(topic: DataFrame, folder: str, batch_rows: int) -> Iterator[int]:
+    """As :func:`land`, for a message topic: in order of offset within each partition, never over ``batch_rows`` a slice.
+
+    Every slice takes the same stretch of offsets from each partition, as a broker's limit
+    per batch would.  Lost offsets cost no slices.
+    """
+    spark = topic.sparkSession
+    done = landed_slices(spark, folder)
+    starts = topic
+    if done:
+        yield done - 1  # a stop may have come before the job read it
+        starts = spark.read.schema(topic.schema).parquet(*(f"{folder}/slice={i}" for i in range(done)))
+    # one row per partition of the topic
+    first = starts.groupBy("partition").agg((F.max("offset") + 1 if done else F.min("offset")).alias("__start")).collect()
+    width = max(1, batch_rows // max(1, topic.select("partition").distinct().count()))
+    known = F.create_map(*(F.lit(v) for r in first for v in (r["partition"], r["__start"]))) if first else None
+    start = F.coalesce(known[F.col("partition")], F.lit(0)) if first else F.lit(0)
+    rows = topic.withColumn("__stretch", F.floor((F.col("offset") - start) / F.lit(width)).cast("bigint")).where("__stretch >= 0")
+    taken, slices = batch_rows, []
+    for stretch, n in sorted(tuple(r) for r in rows.groupBy("__stretch").count().collect()):
+        if taken + n > batch_rows:
+            slices.append([stretch, stretch])
+            taken = 0
+        slices[-1][1] = stretch
+        taken += n
+    for i, (low, high) in enumerate(slices, done):
+        part = rows.where(F.col("__stretch").between(low, high)).drop("__stretch")
+        part.write.mode("overwrite").parquet(f"{folder}/slice={i}")
+        yield i
+
+
 def landed_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The stream of what a replay lands in ``folder``."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)

@@ -24,7 +24,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if str(df[c].dtype).startswith("datetime64"):
             df[c] = pd.to_datetime(df[c], utc=True).dt.tz_localize(None).astype("datetime64[us]")
         elif df[c].dtype == object:
-            df[c] = df[c].map(lambda x: x.isoformat() if hasattr(x, "isoformat") else x)
+            df[c] = df[c].map(lambda x: x.isoformat() if hasattr(x, "isoformat") else bytes(x) if isinstance(x, bytearray) else x)
     return df
 
 
