@@ -90,20 +90,21 @@ def _fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["slot", "weight"])
 
 
-def learn_weights(labelled: DataFrame, max_examples: int = 10_000) -> np.ndarray:
-    """Weights learnt from ``labelled`` (``doc_id``, ``text`` and ``label``, 0 or 1).
+def learn_weights(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> np.ndarray:
+    """Weights learnt from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 0 or 1), one for an id.
 
     At most ``max_examples`` documents are learnt from, those whose ids have
-    the smallest hashes; they fit in one task.  Features are made in parallel,
+    the smallest hashes; they fit in one task.  They are chosen by their ids
+    alone, so the texts of the others go nowhere.  Features are made in parallel,
     the updates run in one task in the order of the hashes.  At most 2^20
     weights come back, and the penalty leaves a few thousand.
     """
     ship_by_value()
-    chosen = (
-        labelled.select("doc_id", F.xxhash64("doc_id").alias("place")).orderBy("place", "doc_id").limit(max_examples)
-    )
+    known = docs.select("doc_id").join(labels.select("doc_id", "label"), "doc_id")
+    chosen = known.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(max_examples)
     examples = (
-        labelled.join(F.broadcast(chosen.distinct()), "doc_id")
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen.distinct()), "doc_id")
         .select("place", "label", "text")
         .mapInArrow(_examples, "place long, label int, features binary")
     )
@@ -149,7 +150,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("label"))
     )
-    weights = learn_weights(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = learn_weights(docs, labels)
     return toxicity_scores(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
