@@ -55,17 +55,22 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 class WordEncoder:
     """Encode texts with a tokenizer whose tokens never cross white space.
 
-    Each distinct word is encoded once per task.  Words are joined by a
+    Each distinct word is encoded once, until there are over ``KEPT_WORDS``.  Words are joined by a
     divider that has an id of its own, so one call encodes many.  Words that
     the tokenizer's normalizer would leave alone skip it.  Texts that hold
     the divider or might hold a special token are encoded whole.
     """
 
+    KEPT_WORDS = 2_000_000
+
     def __init__(self, definition: str):
         self.whole = Tokenizer.from_str(definition)
         self.plain = Tokenizer.from_str(definition)
         self.plain.normalizer = None
         self.divider = self._ids(self.whole, DIVIDER)[0]
+        self.forget()
+
+    def forget(self) -> None:
         # of every word met so far: its hash, sorted, and its place in the ids of all words
         self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.flat, self.starts = [np.zeros(0, np.uint32)], np.zeros(1, np.int64)
@@ -102,6 +107,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin in them."""
+        if len(self.hashes) > self.KEPT_WORDS:
+            self.forget()
         odd = pa.compute.match_substring_regex(pa.compute.fill_null(texts, ""), r"<\||\x00").to_numpy(zero_copy_only=False)
         usual = pa.compute.if_else(pa.array(~odd), texts, pa.scalar("", texts.type)) if odd.any() else texts
         words = split_words(usual, lower=True)
@@ -129,11 +136,12 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id``, ``ids`` (numbers as bytes, ``end_id`` last) and their ``width`` in bytes; null text is empty."""
     ship_by_value()
     text = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition = docs.sparkSession.sparkContext.broadcast(text)
+    # worker processes keep their copy of this from task to task, and with it the words they have met
+    kept = docs.sparkSession.sparkContext.broadcast({"definition": text})
     width = 2 if max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = kept.value.get("encoder") or kept.value.setdefault("encoder", WordEncoder(kept.value["definition"]))
         for piece in pieces(batches):
             ids, first = encoder.encode(piece["text"])
             ids = np.insert(ids, first[1:], end_id).astype(f"<u{width}")
