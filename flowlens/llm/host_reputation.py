@@ -53,13 +53,14 @@ def _shrunk(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     The prior's weight comes from the spread of the children's rates around
     their parents' beyond what chance gives (method of moments).
     """
-    both = children.join(parents.select(key, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")), key)
+    every = children.join(parents.select(key, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")), key)
+    both = every.where("n > 0")
     chance = F.col("mean") * (1 - F.col("mean"))
     spread = F.sum(F.pow(F.col("bad") - F.col("n") * F.col("mean"), 2) / F.col("n")) / F.sum(chance) - 1
     share = F.least(F.greatest(spread / F.greatest(F.avg("n") - 1, F.lit(1.0)), F.lit(0.01)), F.lit(0.5))
     weight = both.agg(F.coalesce(1 / share - 1, F.lit(1.0)).alias("weight"))
     prior = F.col("weight") * F.col("mean")
-    return both.crossJoin(F.broadcast(weight)).select(
+    return every.crossJoin(F.broadcast(weight)).select(
         *children.columns,
         (prior + F.col("bad")).alias("a"),
         (F.col("weight") - prior + F.col("n") - F.col("bad")).alias("b"),
@@ -69,10 +70,12 @@ def _shrunk(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def host_posteriors(outcomes: DataFrame) -> DataFrame:
     """Per ``host``: ``a`` and ``b`` of the beta posterior of its blocked share.
 
-    ``outcomes`` has ``host`` and ``blocked`` (boolean), one row per labelled page.
+    ``outcomes`` has ``host`` and ``blocked`` (boolean), one row per page; null
+    tells nothing.  A host about which nothing is known gets what its domain
+    lends it, and is left out if nothing is known about that either.
     """
     hosts = outcomes.groupBy("host").agg(
-        F.count("*").alias("n"), F.count_if("blocked").alias("bad")
+        F.count("blocked").alias("n"), F.count_if("blocked").alias("bad")
     ).select(
         F.substring_index("host", ".", -1).alias("suffix"), F.substring_index("host", ".", -2).alias("domain"), "*"
     )
@@ -80,9 +83,9 @@ def host_posteriors(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     every = suffixes.agg((F.sum("bad") + 0.5).alias("a"), (F.sum("n") - F.sum("bad") + 0.5).alias("b"))
-    suffixes = _shrunk(suffixes.withColumn("all", F.lit(1)), every.withColumn("all", F.lit(1)), "all")
-    domains = _shrunk(domains, suffixes, "suffix")
-    return _shrunk(hosts, domains.select("domain", "a", "b"), "domain").select("host", "a", "b")
+    suffixes = stored(_shrunk(suffixes.withColumn("all", F.lit(1)), every.withColumn("all", F.lit(1)), "all"), "suffix-rates")
+    domains = stored(_shrunk(domains, suffixes, "suffix"), "domain-rates")
+    return _shrunk(hosts, domains.where("n > 0").select("domain", "a", "b"), "domain").select("host", "a", "b")
 
 
 def junk_outcomes(pages: DataFrame) -> DataFrame:
@@ -109,8 +112,10 @@ def judge_urls(
     the lower posterior bound of its host's blocked share (the mean less
     ``deviations`` standard deviations) exceeds ``max_blocked``.  The outcomes
     are :func:`junk_outcomes`; without a column ``html`` they are the verdicts
-    of the pages that a rule fits.  A host without outcomes is allowed.  A null
-    url, or one without ``://``, has empty host and path.
+    of the pages that a rule fits.  A host without outcomes is judged by
+    its domain's, and allowed if that has none.  A null url, or one without ``://``, has empty host and path, and
+    is allowed unless such pages are mostly junk.  Repeated rows are judged each by itself;
+    other columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = ascii_lower(F.regexp_extract(url, URL, 1)), F.regexp_extract(url, URL, 2)
@@ -121,7 +126,8 @@ def judge_urls(
         outcomes = junk_outcomes(pages.select(host.alias("host"), "html"))
     else:
         outcomes = judged.where("found IS NOT NULL").select("host", (F.col("found.verdict") == "block").alias("blocked"))
-    posteriors = host_posteriors(outcomes)
+    unknown = judged.where("host <> ''").select("host", F.lit(None).cast("boolean").alias("blocked"))
+    posteriors = host_posteriors(outcomes.unionByName(unknown))
     a, b = F.col("a"), F.col("b")
     bound = a / (a + b) - deviations * F.sqrt(a * b / (a + b + 1)) / (a + b)
     reputation = stored(posteriors.select("host", bound.alias("blocked_at_least")), "host-reputation")
