@@ -32,27 +32,6 @@ def window_end(epoch: str | Column, size: int) -> Column:
     return window_start(epoch, size) + F.lit(size)
 
 
-def epoch_ms_to_timestamp(ms: str | Column) -> Column:
-    return F.timestamp_millis(col_of(ms))
-
-
-def timestamp_to_epoch_us(ts: str | Column) -> Column:
-    return F.unix_micros(col_of(ts))
-
-
-def duration_ms(text: str) -> int:
-    """Parse ``"36 hours"``, ``"5 seconds"``, ``"10 minutes"``... into milliseconds."""
-    units = {
-        "ms": 1, "millisecond": 1, "milliseconds": 1,
-        "s": 1000, "sec": 1000, "second": 1000, "seconds": 1000,
-        "min": 60_000, "minute": 60_000, "minutes": 60_000,
-        "h": 3_600_000, "hour": 3_600_000, "hours": 3_600_000,
-        "d": 86_400_000, "day": 86_400_000, "days": 86_400_000,
-    }
-    amount, unit = text.strip().split()
-    return int(float(amount) * units[unit.lower()])
-
-
 US_PER_DAY = 86_400 * US_PER_SECOND
 MS_PER_DAY = 86_400 * MS_PER_SECOND
 

@@ -24,9 +24,6 @@ non-null (filter or fill them first); ``null_safe=True`` also matches null
 keys but costs a second shuffle of the rows.  Each helper costs one shuffle
 of the rows by ``(key, bucket)`` (shared by consecutive helpers) and one
 column-pruned pass over its input for the per-bucket summary, which is
-reduced by partial aggregation before its own small shuffle.  Each helper costs one shuffle
-of the rows by ``(key, bucket)`` (shared by consecutive helpers) and one
-column-pruned pass over its input for the per-bucket summary, which is
 reduced by partial aggregation before its own small shuffle.
 """
 

@@ -36,13 +36,6 @@ class JobFolders:
         return cls(fresh_folder(spark, label))
 
 
-def trigger_options(available_now: bool = True, processing_time: str | None = None) -> dict:
-    """``availableNow`` (drain what is there, then stop) or a processing-time trigger."""
-    if processing_time:
-        return {"processingTime": processing_time}
-    return {"availableNow": True} if available_now else {}
-
-
 def run_until_drained(query: StreamingQuery, timeout_s: float = 600.0) -> None:
     """Wait for an ``availableNow`` query to finish; stop it if it overruns, and re-raise failures."""
     finished = query.awaitTermination(timeout_s)
