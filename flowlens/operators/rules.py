@@ -90,8 +90,9 @@ def rule_matches(fields: DataFrame, versions: DataFrame) -> DataFrame:
     when they pass the row-count check, so the metric side is never shuffled
     for the match.  Each value is looked up once for its host and once for its cluster.
     """
+    webhook = F.col("webhook") if "webhook" in versions.columns else F.lit(None).cast("string")
     live = versions.filter(~F.col("deleted")).select(
-        F.col("id").alias("rule_id"), "type", "measurement", "level", "webhook", "target_type", "target_id",
+        F.col("id").alias("rule_id"), "type", "measurement", "level", webhook.alias("webhook"), "target_type", "target_id",
         F.trim("threshold").try_cast("double").alias("threshold"), "valid_from", "valid_to",
     )
     rules = sized_broadcast(live)
