@@ -29,13 +29,19 @@ def test_row_windows_are_partitioned_by_time_bucket(spark, sf001):
     # partitioned by the key alone runs over one summary row per block.
     import re
 
-    text = plan_text(page_views.page_view_running_history(spark, sf001))
+    text = plan_text(metrics.metric_silent_hosts(spark, sf001))
     specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[(.*?)\]", text)
     assert specs
     for partition_by, order_by in specs:
         assert "_bucket" in partition_by or "__block" in partition_by or "__block" in order_by
 
 
+def test_running_totals_shuffle_no_row_again(spark, sf001):
+    # the rows come sorted from a stored table; only the counts before each partition are joined
+    text = plan_text(page_views.page_view_running_history(spark, sf001))
+    assert "Window" not in text and "BroadcastHashJoin" in text
+
+
 @pytest.mark.parametrize("job", [visits.visit_decode, metrics.metric_fields, students.student_decode])
 def test_json_is_parsed_once(spark, sf001, job):
     text = plan_text(job(spark, sf001))
