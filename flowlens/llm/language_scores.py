@@ -11,161 +11,105 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.executor_code import ship_by_value
-from flowlens.llm.arrow_words import long_keys, pieces, split_words, word_hashes
-from flowlens.llm.suffix_tree import DEPTH, MIN_SHARE, Tree, build_tree, context_counts, spelt, stream_scores
+from flowlens.llm.arrow_words import long_keys, pieces, whole_windows
+from flowlens.llm.suffix_tree import DEPTH, counted, key_filter, learn_gains, may_have, series_keys, token_stream
 from flowlens.session import stored
 
-#: Words above this share of all tokens are sent to every task: at most 4 million.
-COMMON_WORD_SHARE = 2.5e-7
-#: Counts gathered in a task before they are passed on.
-HELD_COUNTS = 4_000_000
-WORD, CONTEXT, TEXT = 0, 1, 2
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    values, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return values, np.bincount(place, np.concatenate(counts)).astype(np.int64)
-
-
-def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, tuple[list, list]] = {WORD: ([], []), CONTEXT: ([], [])}
-    n_texts = 0
-
-    def passed_on(kind: int) -> Iterator[pa.RecordBatch]:
-        keys, counts = held[kind]
-        if keys:
-            values, sums = _summed(keys, counts)
-            kinds = pa.array(np.full(len(values), kind, np.int32))
-            yield pa.RecordBatch.from_arrays([kinds, long_keys(values), pa.array(sums)], ["kind", "key", "n"])
-        held[kind] = ([], [])
-
-    for piece in pieces(batches):
-        words = split_words(piece["text"], lower=True)
-        n_texts += piece.num_rows
-        for kind, (keys, counts) in (
-            (WORD, np.unique(word_hashes(words), return_counts=True)),
-            (CONTEXT, context_counts(*spelt(words))),
-        ):
-            held[kind][0].append(keys)
-            held[kind][1].append(counts)
-            if sum(map(len, held[kind][0])) > HELD_COUNTS:
-                yield from passed_on(kind)
-    for kind in held:
-        yield from passed_on(kind)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([TEXT], pa.int32()), pa.array([0], pa.int64()), pa.array([n_texts], pa.int64())], ["kind", "key", "n"]
-    )
+#: Keys above this share of all tokens are sent to every task: at most a million of each length.
+COMMON_SHARE = 1e-6
 
 
 class Model(NamedTuple):
-    """What the corpus taught: token totals, counts of every word (hash ``key``, ``n``) and the tree."""
+    """What the corpus taught.
+
+    ``table`` has a row for every word and every known series of words: its
+    ``key``, its occurrences ``n``, 1 in ``known`` if it is a word, and what it
+    adds to the base score (``base``) and to the tree's (``gain``) beyond the
+    score ``unseen`` of a word that the corpus doesn't have.
+    """
 
     n_tokens: int
-    n_texts: int
-    n_distinct: int
-    words: DataFrame
-    tree: Tree
-
-
-def common_contexts(contexts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Keys and counts for 0 to ``DEPTH`` bytes of context, those of contexts above ``MIN_SHARE`` only."""
-    levels = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    masks = F.array(*[F.lit((1 << 8 * (k + 1)) - 1) for k in range(DEPTH + 1)])
-    grams = (
-        contexts.select("key", "n", levels.alias("size"))
-        .select("size", F.col("key").bitwiseAND(F.get(masks, F.col("size"))).alias("key"), "n", F.col("key").alias("full"))
-        .where((F.col("size") == 0) | (F.col("key") >= F.get(masks, F.col("size") - 1) + 1))
-        .groupBy("size", "key")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("key", 8))
-    )
-    grams = stored(grams, "context-counts")
-    least = grams.where("size = 0").agg(F.sum("n") * MIN_SHARE).first()[0] or 0.0
-    common = grams.groupBy("size", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= least)
-    rows = grams.join(common, ["size", "context"]).select("size", "key", "n").toPandas().sort_values(["size", "key"])
-    parts = [rows[rows["size"] == k] for k in range(DEPTH + 1)]
-    return [(p["key"].to_numpy().astype(np.uint64), p["n"].to_numpy()) for p in parts]
+    unseen: float
+    table: DataFrame
 
 
 def learn(texts: DataFrame) -> Model:
-    """Count all words and contexts of ``texts`` (column ``text``) and build the tree."""
+    """Count all words of ``texts`` (column ``text``) and learn the contexts that tell what comes next."""
     ship_by_value()
-    counts = stored(
-        texts.select("text").mapInArrow(_counted, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")),
-        "corpus-counts",
+    words = stored(counted(texts, 0).withColumnRenamed("word", "key"), "word-counts")
+    n_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    chances = n_tokens + 0.1 * (distinct + 1)
+    gains = learn_gains(texts, words.withColumn("chance", (F.col("n") + 0.1) / chances))
+    base = F.log10((F.col("n") + 0.1) / 0.1)
+    table = (
+        words.select("key", "n", F.lit(1).alias("known"), base.alias("base"), F.lit(0.0).alias("gain"))
+        .unionByName(gains.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
+        .groupBy("key")
+        .agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"), F.sum("gain").alias("gain"))
     )
-    totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()}
-    n_texts = totals[TEXT]["n"] if TEXT in totals else 0
-    n_words, distinct = (totals[WORD]["n"], totals[WORD]["rows"]) if WORD in totals else (0, 0)
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
-    tree = build_tree(common_contexts(counts.where(F.col("kind") == CONTEXT)))
-    return Model(n_words + n_texts, n_texts, distinct + (n_texts > 0), words, tree)
+    return Model(n_tokens, float(np.log10(0.1 / chances)), stored(table, "language-model"))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
 
-    Common words are looked up in a table that every task has; the rest are
-    joined with the counts of all words.  Null text counts as empty: one end.
+    Common keys are looked up in a table that every task has; the rest are
+    joined with the whole model.  Null text counts as empty: one end.
     Repeated rows are scored each by itself.
     """
     ship_by_value()
-    spark = docs.sparkSession
-    chances = model.n_tokens + 0.1 * (model.n_distinct + 1)
-    least = model.n_tokens * COMMON_WORD_SHARE
-    common = model.words.where(F.col("n") >= least).toArrow()
+    least = model.n_tokens * COMMON_SHARE
+    common = model.table.where(F.col("n") >= least).toArrow()
     keys = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    unseen, end = np.log10(0.1 / chances), np.log10((model.n_texts + 0.1) / chances)
-    values = np.log10((common["n"].to_numpy()[order] + 0.1) / chances)
-    sent = spark.sparkContext.broadcast((keys[order], values, model.tree))
-    n_texts = model.n_texts
+    values = [common[c].to_numpy()[order].astype(np.float64) for c in ("known", "base", "gain")]
+    sent = docs.sparkSession.sparkContext.broadcast((keys[order], values, key_filter(model.table)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values, tree = sent.value
+        common, values, every = sent.value
         for piece in pieces(batches):
-            words = split_words(piece["text"], lower=True)
-            hashes, sizes = word_hashes(words), np.diff(words.first)
-            text_of = np.repeat(np.arange(piece.num_rows), sizes)
-            at = np.searchsorted(known, hashes)
-            found = np.zeros(len(hashes), bool)
-            inside = at < len(known)
-            found[inside] = known[at[inside]] == hashes[inside]
-            base = np.bincount(text_of[found], values[at[found]], minlength=piece.num_rows)
-            n_found = np.bincount(text_of[found], minlength=piece.num_rows)
-            rare = np.concatenate([[0], np.cumsum(~found)])[words.first].astype(np.int32)
+            stream, first = token_stream(piece["text"])
+            text_of = np.repeat(np.arange(piece.num_rows), np.diff(first))
+            sums, texts, rare = np.zeros((3, piece.num_rows)), [], []
+            for length in range(1, DEPTH + 2):
+                # the end before a text stands for the one that closes it, so single tokens leave it out
+                starts = np.setdiff1d(np.arange(len(stream)), first[:-1]) if length == 1 else whole_windows(first, length)
+                series = series_keys(stream, length)[starts]
+                maybe = may_have(every, series)
+                series, owners = series[maybe], text_of[starts[maybe]]
+                at = np.minimum(np.searchsorted(common, series), max(len(common) - 1, 0))
+                found = common[at] == series if len(common) else np.zeros(len(series), bool)
+                for i, value in enumerate(values):
+                    sums[i] += np.bincount(owners[found], value[at[found]], minlength=piece.num_rows)
+                texts.append(owners[~found])
+                rare.append(series[~found])
+            texts = np.concatenate(texts)
+            cuts = np.concatenate([[0], np.cumsum(np.bincount(texts, minlength=piece.num_rows))]).astype(np.int32)
+            rare = np.concatenate(rare)[np.argsort(texts, kind="stable")]
             yield pa.RecordBatch.from_arrays(
-                [
-                    piece["doc_id"],
-                    pa.array(sizes + 1),
-                    pa.array(n_found + (n_texts > 0)),
-                    pa.array(base + end + unseen * (sizes - n_found)),
-                    pa.array(stream_scores(*spelt(words), tree)),
-                    pa.ListArray.from_arrays(rare, long_keys(hashes[~found])),
-                ],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [piece["doc_id"], pa.array(np.diff(first) - 1), *map(pa.array, sums), pa.ListArray.from_arrays(cuts, long_keys(rare))],
+                ["doc_id", "n_tokens", "known", "base", "gain", "rare"],
             )
 
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     scored = stored(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(score, schema)
+        .mapInArrow(score, "doc_id long, n_tokens long, known double, base double, gain double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()),
         "text-scores",
     )
-    gain = F.log10((F.col("n") + 0.1) / chances) - F.lit(float(unseen))
-    seen = (
+    more = (
         scored.select("row", F.explode("rare").alias("key"))
-        .join(model.words.where(F.col("n") < least), "key")
+        .join(model.table.where(F.col("n") < least), "key")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(gain).alias("gain"))
+        .agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")])
     )
-    return scored.drop("rare").join(seen, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
+
+    def total(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+
+    base = F.col("n_tokens") * F.lit(model.unseen) + total("base")
+    return scored.join(more, "row", "left").select(
+        "doc_id", "n_tokens", total("known").cast("long").alias("n_known"), base.alias("base_score"), (base + total("gain")).alias("score")
     )
 
 

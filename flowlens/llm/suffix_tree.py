@@ -1,131 +1,193 @@
-"""Language-model scores from a probabilistic suffix tree over the characters of words.
-
-A text is a series of words and one end.  Each word is spelt out in lower case
-(A-Z only) as UTF-8 bytes and closed by a space, so the model gives every
-possible series of words a probability, unseen words included.  The next byte
-depends on the longest known context before it.  Contexts have up to ``DEPTH``
-bytes; one is known if it is common enough and if its next bytes differ from
-what the next shorter context predicts by more than chance explains.
-"""
-
-from __future__ import annotations
+"""A probabilistic suffix tree over words, learnt from a corpus and kept as one table.
 
-from typing import NamedTuple
-
-import numpy as np
+A text is a series of words and one end.  What comes next depends on the
+longest known context: the last words, up to ``DEPTH`` of them (the end of the
+text before counts as one).  A context is known if it occurs ``LEAST`` times
+and if what follows it differs from what the next shorter context predicts by
+more than chance explains.  Both are absolute, so the tree grows with the
+corpus.  After a context of ``c`` occurrences, a word that followed it ``n``
+times has the chance
 
-from flowlens.llm.arrow_words import Words, respaced
+    (max(n - DISCOUNT, 0) + held_back * shorter) / c
 
-DEPTH = 5
-#: Contexts that make up less than this share of all bytes are left out, so at
-#: most DEPTH / MIN_SHARE contexts exist however large the corpus is.
-MIN_SHARE = 1e-5
-END = 10
+where ``held_back`` is what the discounts add up to and ``shorter`` the chance
+by the next shorter context.  The root's chances are those of the word
+frequencies, so the chances after any context add up to one.
 
+In logarithms, a text's score is the root's score plus one gain for every
+known context and one for every known series of a context and its next word.
+The tree is therefore a table of keys and gains; scoring looks keys up.
+"""
 
-def spelt(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, each word closed by a space and each text by an end, and where texts begin."""
-    out, first = respaced(words, np.ones(len(words.starts), bool), spare=1)
-    out[first[1:] - 1] = END
-    return out, first[:-1]
-
+from __future__ import annotations
 
-def context_counts(stream: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and counts; a key is ``DEPTH`` bytes of context and the next byte.
+from collections.abc import Iterable, Iterator
 
-    The context of a text's first byte is the end before it; bytes before
-    that are zero.
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowlens.llm.arrow_words import long_keys, pieces, split_words, word_hashes
+from flowlens.session import stored
+
+DEPTH = 2
+LEAST = 32
+DISCOUNT = 1
+#: The key of a text's end.
+END = 0x5EED0E0D
+#: Tasks get the keys they may need as this many bits.  Keys that share a bit are
+#: told apart by a join, so a full table costs time, not results.
+FILTER_BITS = 26
+#: Counts gathered in a task before they are passed on.
+HELD_COUNTS = 4_000_000
+
+
+def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word keys of all texts, each text between two ends, and where each begins."""
+    words = split_words(texts, lower=True)
+    first = words.first + 2 * np.arange(len(words.first))
+    stream = np.full(first[-1], END, np.uint64)
+    text_of = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    stream[np.arange(len(words.starts)) + 2 * text_of + 1] = word_hashes(words)
+    return stream, first
+
+
+def series_keys(stream: np.ndarray, length: int) -> np.ndarray:
+    """A key for every ``length`` consecutive tokens: one token's is its own, longer ones grow as in `grown`."""
+    keys = stream[: max(len(stream) - length + 1, 0)]
+    for i in range(1, length):
+        keys = ((keys << np.uint64(1)) | (keys >> np.uint64(63))) ^ stream[i : i + len(keys)]
+    return keys
+
+
+def grown(context: Column, word: Column) -> Column:
+    """The key of a context followed by a word."""
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(word)
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """The column ``key`` as a table of 2 ** ``FILTER_BITS`` bits."""
+    cell = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
+    rows = (
+        keys.select(cell.alias("cell"))
+        .groupBy(F.shiftright("cell", 6).cast("int").alias("at"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .toArrow()
+    )
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def may_have(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    cell = keys >> np.uint64(64 - FILTER_BITS)
+    return (table[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _summed(columns: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """Distinct rows of ``columns``, told apart by the last of them, and their summed counts."""
+    _, first, place = np.unique(columns[-1], return_index=True, return_inverse=True)
+    return [*(c[first] for c in columns), np.bincount(place, counts).astype(np.int64)]
+
+
+def counted(docs: DataFrame, length: int, sent=None) -> DataFrame:
+    """How often every word follows every context of ``length`` words: ``c1`` to ``c<length>``, ``word`` and ``n``.
+
+    ``c1`` is the context's last word, ``c2`` its last two, and so on.  Only
+    contexts in the table of bits ``sent`` are counted; one of length 0 needs none.
     """
-    keys = stream.astype(np.uint64)
-    since = np.arange(len(stream)) - np.repeat(first, np.diff(np.append(first, len(stream))))
-    for back in range(1, DEPTH + 1):
-        before = np.zeros(len(stream), np.uint64)
-        before[back:] = stream[:-back]
-        before[since == back - 1] = END
-        before[since < back - 1] = 0
-        keys |= before << np.uint64(8 * back)
-    return np.unique(keys, return_counts=True)
-
-
-class Tree(NamedTuple):
-    """The tree as a machine: for each state and symbol the next state and the log10 probability."""
-
-    symbol: np.ndarray
-    step: np.ndarray
-    score: np.ndarray
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-    """The tree from ``levels``: for 0 to ``DEPTH`` bytes of context, the sorted keys and counts of common contexts."""
-    symbols = np.unique(levels[0][0]).astype(np.uint8)
-    symbol = np.full(256, len(symbols), np.uint8)  # bytes never seen share the last column
-    symbol[symbols] = np.arange(len(symbols))
-    width = len(symbols) + 1
-    chance = np.append(np.full(width - 1, 1 / 256), (257 - width) / 256)
-    nodes: list[dict[int, np.ndarray]] = [{} for _ in range(DEPTH + 1)]
-
-    def longest(context: int, size: int) -> np.ndarray:
-        """Next-symbol chances after the longest known end of ``context``."""
-        for k in range(size, -1, -1):
-            found = nodes[k].get(context & ((1 << 8 * k) - 1))
-            if found is not None:
-                return found
-        return chance
-
-    for size, (keys, counts) in enumerate(levels):
-        contexts = keys >> np.uint64(8)
-        cuts = np.append(np.flatnonzero(np.diff(contexts, prepend=~contexts[:1])), len(keys)).tolist()
-        columns = symbol[(keys & np.uint64(255)).astype(np.int64)]
-        for a, b in zip(cuts, cuts[1:]):
-            context, n = int(contexts[a]), counts[a:b]
-            shorter, total, kinds = longest(context, size - 1), n.sum(), b - a
-            gain = (n * np.log(n / total / shorter[columns[a:b]])).sum()
-            if size and gain < 0.5 * kinds * np.log(total):
-                continue
-            own = kinds * shorter
-            own[columns[a:b]] += n
-            nodes[size][context] = own / (total + kinds)
-    nodes[0].setdefault(0, chance)
-    for size in range(DEPTH, 1, -1):  # the machine also needs the state before each context's last byte
-        for context in list(nodes[size]):
-            if context >> 8 not in nodes[size - 1]:
-                nodes[size - 1][context >> 8] = longest(context >> 8, size - 2)
-
-    contexts = [np.array(sorted(n), np.uint64) for n in nodes]
-    starts = np.cumsum([0, *map(len, contexts)])
-    step = np.zeros((starts[-1], width), np.int32)
-    score = np.log10(np.concatenate([np.array([nodes[k][int(c)] for c in contexts[k]]).reshape(-1, width) for k in range(DEPTH + 1)]))
-    score[:, -1] -= np.log10(max(257 - width, 1))
-    for size in range(DEPTH + 1):
-        grown = (contexts[size][:, None] << np.uint64(8)) | symbols.astype(np.uint64)
-        out = step[starts[size] : starts[size + 1], :-1]
-        for k in range(1, min(size + 1, DEPTH) + 1):
-            if len(contexts[k]):
-                end = grown & np.uint64((1 << 8 * k) - 1)
-                at = np.minimum(np.searchsorted(contexts[k], end), len(contexts[k]) - 1)
-                known = contexts[k][at] == end
-                out[known] = starts[k] + at[known]
-    return Tree(symbol, step, score.astype(np.float32))
-
-
-def stream_scores(stream: np.ndarray, first: np.ndarray, tree: Tree) -> np.ndarray:
-    """The log10 probability of each text of ``stream``.
-
-    The state depends on the last ``DEPTH`` bytes only, so the stream is cut
-    into lanes that advance together, each starting ``DEPTH`` bytes early.
+    names = [*(f"c{k}" for k in range(1, length + 1)), "word"]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+
+        def passed_on() -> pa.RecordBatch:
+            *columns, n = [np.concatenate(c) for c in zip(*held)]
+            held.clear()
+            *columns, _, n = _summed(columns, n)
+            return pa.RecordBatch.from_arrays([*map(long_keys, columns), pa.array(n)], [*names, "n"])
+
+        for piece in pieces(batches):
+            stream, first = token_stream(piece["text"])
+            inside = np.ones(len(stream), bool)  # next words that have a whole context in their text
+            for back in range(max(length, 1)):
+                inside[np.minimum(first[:-1] + back, first[1:] - 1)] = False
+            inside[first[1:] - 1] = np.diff(first) > max(length, 1)
+            at = np.flatnonzero(inside)
+            if length:
+                at = at[may_have(sent.value, series_keys(stream, length)[at - length])]
+            contexts = [series_keys(stream, k)[at - k] for k in range(1, length + 1)]
+            whole = series_keys(stream, length + 1)[at - length]
+            held.append(_summed([*contexts, stream[at], whole], np.ones(len(at))))
+            if sum(len(h[0]) for h in held) > HELD_COUNTS:
+                yield passed_on()
+        if held:
+            yield passed_on()
+
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return docs.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def learn_level(docs: DataFrame, length: int, candidates: DataFrame, words: DataFrame, gains: DataFrame | None) -> DataFrame:
+    """Known contexts of ``length`` words and the series they begin: ``key``, ``n``, ``gain`` and ``is_series``.
+
+    ``candidates`` has the ``key`` of every context that is common enough,
+    ``words`` the root's ``chance`` of each word ``key``, and ``gains`` what
+    was learnt of shorter contexts.  Rows whose ``gain`` is null are common
+    series of contexts that aren't known; they can still begin longer ones.
     """
-    lanes = max(1, len(stream) // 512)
-    length = -(-len(stream) // lanes)
-    padded = np.full(DEPTH + lanes * length, END, np.uint8)
-    padded[DEPTH : DEPTH + len(stream)] = stream
-    codes, width = tree.symbol[padded].astype(np.int64), tree.step.shape[1]
-    starts = np.arange(lanes) * length
-    step, score = tree.step.ravel(), tree.score.ravel()
-    state, out = np.zeros(lanes, np.int64), np.empty((length, lanes), np.float32)
-    for i in range(-DEPTH, length):
-        cell = state * width + codes[starts + DEPTH + i]
-        if i >= 0:
-            out[i] = score[cell]
-        state = step[cell]
-    each = out.T.ravel()[: len(stream)].astype(np.float64)
-    return np.add.reduceat(each, first) if len(first) else np.zeros(0)
+    sent = docs.sparkSession.sparkContext.broadcast(key_filter(candidates))
+    names = [f"c{k}" for k in range(1, length + 1)]
+    context = names[-1]
+    # words that the discount leaves nothing are summed to one row a context
+    often = F.col("n") > DISCOUNT
+    followers = stored(
+        counted(docs, length, sent)
+        .select(*names, F.when(often, F.col("word")).alias("word"), "n")
+        .groupBy(*names, "word")
+        .agg(F.sum("n").alias("n")),
+        "followers",
+    )
+    held_back = F.when(F.col("word").isNull(), F.col("n")).otherwise(DISCOUNT)
+    totals = followers.groupBy(context).agg(F.sum("n").alias("c"), F.sum(held_back).alias("held_back")).where(F.col("c") >= LEAST)
+    rows = followers.where("word IS NOT NULL").join(words.select(F.col("key").alias("word"), "chance"), "word")
+    for shorter in names[:-1]:
+        for is_series, key in ((False, F.col(shorter)), (True, grown(F.col(shorter), F.col("word")))):
+            known = gains.where((F.col("is_series") == is_series) & F.col("gain").isNotNull()).select(F.col("key").alias("known"), F.col("gain").alias("more"))
+            rows = rows.join(known, key == F.col("known"), "left")
+            rows = rows.withColumn("chance", F.col("chance") * F.pow(F.lit(10.0), F.coalesce("more", F.lit(0.0)))).drop("known", "more")
+    rows = rows.join(totals, context).withColumn(
+        "gain", F.log10(1 + (F.col("n") - DISCOUNT) / (F.col("held_back") * F.col("chance")))
+    )
+    rows = stored(rows.select(F.col(context).alias("context"), "word", "n", "c", "held_back", "gain"), "follower-gains")
+    fallback = F.log10(F.col("held_back") / F.col("c"))
+    surprise = F.log(F.lit(10.0)) * (F.col("c") * fallback + F.col("gains"))
+    contexts = (
+        rows.groupBy("context", "c", "held_back")
+        .agg(F.sum(F.col("n") * F.col("gain")).alias("gains"), F.count("*").alias("kinds"))
+        .where(surprise > 0.5 * F.col("kinds") * F.log("c"))
+        .select("context", F.col("c").alias("n"), fallback.alias("gain"))
+    )
+    contexts = stored(contexts, "known-contexts")
+    is_known = contexts.select("context", F.lit(True).alias("known"))
+    series = rows.join(is_known, "context", "left").select(
+        grown(F.col("context"), F.col("word")).alias("key"),
+        "n",
+        F.when(F.col("known"), F.col("gain")).alias("gain"),
+        F.lit(True).alias("is_series"),
+    )
+    return contexts.select(F.col("context").alias("key"), "n", "gain", F.lit(False).alias("is_series")).unionByName(
+        series.where(F.col("gain").isNotNull() | (F.col("n") >= LEAST))
+    )
+
+
+def learn_gains(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """The tree of ``docs``: ``key``, occurrences ``n`` and ``gain``; ``words`` has ``key``, ``n`` and ``chance``."""
+    common, gains = words, None
+    for length in range(1, DEPTH + 1):
+        level = stored(learn_level(docs, length, common.where(F.col("n") >= LEAST).select("key"), words, gains), "tree-level")
+        common = level
+        gains = level if gains is None else gains.unionByName(level)
+    return gains.where("gain IS NOT NULL").groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))
