@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.temperature import to_celsius
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, utc_day_of_ms, window_start
 from flowlens.operators.lateness import flag_late_rows
+from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.operators.sessions import assign_sessions
 from flowlens.operators.windows import sliding_mean, tumbling_mean, tumbling_stats
 from flowlens.session import fresh_folder, stored
@@ -25,6 +26,7 @@ TABLE = "sensor_readings"
 WINDOW_MS = 1000          # tumbling window of the sensor-average job
 WATERMARK_DELAY_MS = 5000  # tolerated disorder before a window closes
 SESSION_GAP_MS = 30_000
+MINUTES_PER_BUCKET = 7 * 24 * 60  # a sensor's minutes are put in order week by week
 TREND_ORIGIN_MS = 1772582400000  # 2026-03-04 00:00 UTC, origin of the trend's hour axis
 
 
@@ -214,6 +216,40 @@ FROM c GROUP BY id, s
 """
 
 
+def sensor_minute_series(spark: SparkSession, folder: str, max_gap: int = 60) -> DataFrame:
+    """One mean Celsius temperature a minute and sensor, for charts and forecasts.
+
+    Minutes without a reading get the value on the straight line between the
+    means around them, if these start at most ``max_gap`` minutes apart.
+    Longer gaps stay empty.
+    """
+    minute = F.unix_seconds("window_start") / 60
+    known = sensor_minute_stats(spark, folder).where("mean_c IS NOT NULL")
+    known = stored(known.select("id", minute.cast("long").alias("m"), "mean_c"), "minute-means")
+    rows = previous_in_order(with_bucket(known, "m", MINUTES_PER_BUCKET), ["id"], ["m"], ["m", "mean_c"], out="before")
+    gap = F.col("m") - F.col("before.m")
+    first = F.when(gap <= max_gap, F.col("before.m") + 1).otherwise(F.col("m"))
+    on_line = F.col("before.mean_c") + (F.col("mean_c") - F.col("before.mean_c")) * (F.col("at") - F.col("before.m")) / gap
+    filled = F.col("at") < F.col("m")
+    return rows.withColumn("at", F.explode(F.sequence(first, F.col("m")))).select(
+        "id",
+        F.timestamp_seconds(F.col("at") * 60).alias("minute"),
+        F.when(filled, on_line).otherwise(F.col("mean_c")).alias("temperature_c"),
+        filled.alias("filled"),
+    )
+
+
+SENSOR_MINUTE_SERIES_SQL = """
+WITH k AS (SELECT id, "timestamp" // 60000 AS m, avg((temperature - 32) * (5.0::DOUBLE / 9.0::DOUBLE)) AS c
+           FROM sensor_readings GROUP BY 1, 2 HAVING count(temperature) > 0),
+n AS (SELECT *, lead(m) OVER w - m AS gap, lead(c) OVER w AS next_c FROM k WINDOW w AS (PARTITION BY id ORDER BY m)),
+s AS (SELECT *, unnest(range(CASE WHEN gap <= 60 THEN gap ELSE 1 END)) AS step FROM n)
+SELECT id, make_timestamp((m + step) * 60000000) AS minute,
+       CASE WHEN step = 0 THEN c ELSE c + (next_c - c) * step / gap END AS temperature_c, step > 0 AS filled
+FROM s
+"""
+
+
 def sensor_quality_daily(spark: SparkSession, folder: str, late_after_ms: int = 5000) -> DataFrame:
     """Daily data-quality counts per sensor: rows, null temperatures, repeats, late.
 

@@ -16,7 +16,7 @@ from flowlens.operators.dedup import accept_with_ttl, first_per_key
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.operators.ranking import top_n_per_group
 from flowlens.operators.sessions import assign_sessions
-from flowlens.session import fresh_folder, materialize
+from flowlens.session import fresh_folder, materialize, stored
 from flowlens.sinks import topic_folder
 from flowlens.sinks.written import written
 from flowlens.sources.topics import message_text, read_topic_dump, spread
@@ -282,6 +282,41 @@ FROM o WHERE t - prev < INTERVAL 30 MINUTE GROUP BY 1, 2
 """
 
 
+def visit_related_pages(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """For every page, the other pages whose visitors overlap most with its own, to recommend them.
+
+    Pages are compared by the visitors of both among the visitors of either.
+    Only pages that share a visitor meet.  Each visitor's pages are stored
+    first, so that those of a visitor with very many can be split over tasks.
+    """
+    first = _first_visits(spark, folder).filter("userId IS NOT NULL AND pageId IS NOT NULL")
+    seen = stored(first.select("userId", F.col("pageId").alias("page")).distinct(), "pages-by-visitor")
+    visitors = seen.groupBy("page").agg(F.count(F.lit(1)).alias("visitors"))
+    other = seen.withColumnRenamed("page", "related_page")
+    pairs = seen.join(other, "userId").where("page < related_page").groupBy("page", "related_page").agg(
+        F.count(F.lit(1)).alias("common"))
+    pairs = pairs.join(visitors, "page").join(visitors.toDF("related_page", "related_visitors"), "related_page")
+    similarity = F.col("common") / (F.col("visitors") + F.col("related_visitors") - F.col("common"))
+    both_ways = F.array(F.struct("page", "related_page"), F.struct(F.col("related_page").alias("page"), F.col("page").alias("related_page")))
+    rows = pairs.select(F.inline(both_ways), "common", similarity.alias("similarity"))
+    ranked = top_n_per_group(rows, ["page"], [F.desc("similarity"), F.asc("related_page")], top, salt_of="related_page")
+    return ranked.select("page", "rank", "related_page", "common", "similarity")
+
+
+VISIT_RELATED_PAGES_SQL = _VISIT_DECODE_CTE + """
+, f AS (SELECT * FROM d WHERE valid
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") = 1),
+s AS (SELECT DISTINCT userId, pageId AS page FROM f WHERE userId IS NOT NULL AND pageId IS NOT NULL),
+v AS (SELECT page, count(*) AS visitors FROM s GROUP BY 1),
+c AS (SELECT a.page, b.page AS related_page, count(*) AS common
+      FROM s a JOIN s b ON a.userId = b.userId AND a.page <> b.page GROUP BY 1, 2),
+r AS (SELECT c.page, related_page, common, common / (v.visitors + w.visitors - common) AS similarity
+      FROM c JOIN v ON v.page = c.page JOIN v w ON w.page = related_page)
+SELECT page, row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS rank, related_page, common, similarity
+FROM r QUALIFY rank <= 10
+"""
+
+
 def visit_user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Of the users first seen on a day, how many visit again on each later day.
 
