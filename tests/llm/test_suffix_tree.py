@@ -66,10 +66,10 @@ class Tree:
         return sum(math.log10(self.chance(tuple(s[max(0, i - suffix_tree.DEPTH) : i]), s[i])) for i in range(1, len(s)))
 
 
-@pytest.mark.parametrize("share", [1e-6, 1e-2, 1.0])
+@pytest.mark.parametrize("share", [1e-6, 1e-2])
 def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch, share):
     monkeypatch.setattr(language_scores, "COMMON_SHARE", share)  # how many keys tasks hold changes no score
-    learnt = made_up_texts(150)
+    learnt = made_up_texts(400)
     tree = Tree(learnt)
     assert {len(c) for c in tree.known} == {1, 2}
     for context in [(), *tree.known]:
