@@ -15,8 +15,8 @@ from flowlens.llm.arrow_words import long_keys, pieces, whole_windows
 from flowlens.llm.suffix_tree import DEPTH, counted, key_filter, learn_gains, may_have, series_keys, token_stream
 from flowlens.session import stored
 
-#: Keys above this share of all tokens are sent to every task: at most a million of each length.
-COMMON_SHARE = 1e-6
+#: Keys above this share of all tokens are sent to every task: at most 4 million of each length.
+COMMON_SHARE = 2.5e-7
 
 
 class Model(NamedTuple):

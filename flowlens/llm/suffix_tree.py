@@ -32,8 +32,8 @@ from flowlens.llm.arrow_words import long_keys, pieces, split_words, word_hashes
 from flowlens.session import stored
 
 DEPTH = 2
-LEAST = 256
-DISCOUNT = 4
+LEAST = 32
+DISCOUNT = 1
 #: The key of a text's end.
 END = 0x5EED0E0D
 #: Tasks get the keys they may need as this many bits.  Keys that share a bit are

@@ -66,7 +66,7 @@ class Tree:
         return sum(math.log10(self.chance(tuple(s[max(0, i - suffix_tree.DEPTH) : i]), s[i])) for i in range(1, len(s)))
 
 
-@pytest.mark.parametrize("share", [1e-6, 1e-2])
+@pytest.mark.parametrize("share", [2.5e-7, 1e-2])
 def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch, share):
     monkeypatch.setattr(language_scores, "COMMON_SHARE", share)  # how many keys tasks hold changes no score
     learnt = made_up_texts(400)
