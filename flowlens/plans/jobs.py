@@ -22,7 +22,7 @@ from flowlens.streaming import lines as lines_stream
 from flowlens.streaming import metrics as metric_stream
 from flowlens.streaming import page_views as pv_stream
 from flowlens.streaming import students as student_stream
-from flowlens.streaming.replay import land_offsets, landed_stream, replay
+from flowlens.streaming.replay import LANES, land_offsets, landed_stream, replay
 from flowlens.streaming.runner import JobFolders, run_until_drained
 
 
@@ -246,17 +246,26 @@ def topic_archive_job(spark: SparkSession, folder: str, out_folder: str | None =
                       timeout_s: float = 900) -> DataFrame:
     """All messages of every topic in one table by topic and day, taken at most ``batch_rows`` at a time.
 
+    Several streams work side by side, as a micro-batch is too small for a whole cluster.
     Called again with the same ``out_folder``, the job adds only what is new.
     """
     from flowlens.streaming.archive import read_archive, start_archive_stream
 
     dirs = JobFolders(out_folder) if out_folder else JobFolders.fresh(spark, "topic-archive")
-    for topic in TOPICS:
-        messages = read_table(spark, folder, topic)
-        for _ in land_offsets(messages, dirs.table(f"landed/{topic}"), batch_rows):
-            stream = landed_stream(spark, dirs.table(f"landed/{topic}"), messages.schema)
-            run_until_drained(start_archive_stream(
-                spark, stream, topic, dirs.table("archive"), f"{dirs.checkpoint}/{topic}"), timeout_s)
+    streams = []
+    try:
+        for topic in TOPICS:
+            messages, landed = read_table(spark, folder, topic), dirs.table(f"landed/{topic}")
+            slices = max(land_offsets(messages, landed, batch_rows), default=-1) + 1
+            for lane in range(min(slices, LANES)):
+                stream = landed_stream(spark, f"{landed}/pass=*/lane={lane}", messages.schema, files_per_batch=1)
+                streams.append(start_archive_stream(
+                    spark, stream, topic, dirs.table("archive"), f"{dirs.checkpoint}/{topic}/{lane}", lane=lane, lanes=LANES))
+        for stream in streams:
+            run_until_drained(stream, timeout_s)
+    finally:
+        for stream in streams:
+            stream.stop()
     return read_archive(spark, dirs.table("archive"))
 
 

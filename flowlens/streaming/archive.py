@@ -18,20 +18,23 @@ ARCHIVE_SCHEMA = ("partition int, offset bigint, timestamp timestamp, value bina
 
 
 def start_archive_stream(spark: SparkSession, messages: DataFrame, topic: str, archive: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Append the messages of ``topic`` to ``archive``; several topics can do so at the same time."""
+                         trigger: dict | None = None, lane: int = 0, lanes: int = 1) -> StreamingQuery:
+    """Append the messages of ``topic`` to ``archive``; several topics can do so at the same time.
+
+    So can several streams that share a topic, each with a ``lane`` of its own below ``lanes``.
+    """
     arrived = F.col("arrived_at") if "arrived_at" in messages.columns else F.lit(None).cast("timestamp")
     rows = messages.select(
         "partition", "offset", "timestamp", "value", arrived.alias("arrived_at"),
         F.lit(topic).alias("topic"), utc_day("timestamp").alias("day"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id))
+        numbered = batch.withColumn("batch_id", F.lit(batch_id * lanes + lane))
         (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("topic", "day", "batch_id").parquet(archive))
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return writer.queryName(f"archive_{topic}").trigger(**(trigger or {"availableNow": True})).start()
+    return writer.queryName(f"archive_{topic}_{lane}").trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -37,11 +37,14 @@ class JobFolders:
 
 
 def run_until_drained(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it if it overruns, and re-raise failures."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not drain within {timeout_s} s")
+    """Wait for an ``availableNow`` query to finish; stop it if no micro-batch ends for ``timeout_s``, and re-raise failures."""
+    ended = None
+    while not query.awaitTermination(timeout_s):
+        before, progress = ended, query.lastProgress
+        ended = progress.batchId if progress else None
+        if ended == before:
+            query.stop()
+            raise TimeoutError(f"no micro-batch of streaming query {query.name or query.id} ended within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
 

@@ -38,3 +38,11 @@ def test_running_again_adds_nothing(spark, sf001, workdir):
     n = first.count()
     again = jobs.topic_archive_job(spark, sf001, f"{workdir}/job", 3000)
     assert again.count() == n == again.select("topic", "partition", "offset").distinct().count()
+
+
+def test_a_topic_is_landed_in_one_pass_with_a_file_for_each_slice(spark, workdir):
+    topic = _topic(spark, [(p, o, AT, b"x") for p in range(2) for o in range(100)])  # made-up messages
+    slices = list(land_offsets(topic, f"{workdir}/a", 10))
+    landed = spark.read.parquet(f"{workdir}/a")
+    assert landed.select("pass").distinct().count() == 1
+    assert landed.select("slice").distinct().count() == len(slices) == len(landed.inputFiles()) == 20
