@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.temperature import to_celsius
 from flowlens.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, utc_day_of_ms, window_start
-from flowlens.operators.lateness import flag_late_rows
+from flowlens.operators.lateness import flag_late_rows, flag_late_windows
 from flowlens.operators.ordered import previous_in_order, with_bucket
 from flowlens.operators.sessions import assign_sessions
 from flowlens.operators.windows import sliding_mean, tumbling_mean, tumbling_stats
@@ -65,7 +65,7 @@ FROM sensor_readings GROUP BY 1, 2
 
 
 def _kept_and_late(spark: SparkSession, folder: str) -> DataFrame:
-    return flag_late_rows(readings(spark, folder), "timestamp", "arrived_at", WINDOW_MS, WATERMARK_DELAY_MS)
+    return flag_late_windows(readings(spark, folder), "timestamp", "arrived_at", WINDOW_MS, WATERMARK_DELAY_MS)
 
 
 def window_averages_after_lateness(flagged: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ FROM f WHERE NOT late GROUP BY 1, 2
 
 def sensor_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The readings the watermarked 1 s average drops, with the watermark each missed."""
-    flagged = _kept_and_late(spark, folder)
+    flagged = flag_late_rows(readings(spark, folder), "timestamp", "arrived_at", WINDOW_MS, WATERMARK_DELAY_MS)
     return flagged.filter("late").select(
         "id", "timestamp", "temperature", "arrived_at", "window_end", "watermark"
     )

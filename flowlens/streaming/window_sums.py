@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.temperature import to_celsius
-from flowlens.operators.lateness import Clock, flag_late_batches, flag_late_rows
+from flowlens.operators.lateness import Clock, flag_late_batches, flag_late_windows
 from flowlens.streaming.runner import JobFolders
 
 CLOCK_SCHEMA = "latest long, latest_but_last long"
@@ -56,7 +56,7 @@ def start_window_sums_stream(spark: SparkSession, readings: DataFrame, dirs: Job
         if interval_us:
             flagged, clock = flag_late_batches(batch, interval_us, clock=clock)
         else:
-            flagged = flag_late_rows(batch, clock=clock)
+            flagged = flag_late_windows(batch, clock=clock)
             latest = [t for t in (clock.latest, batch.agg(F.max("timestamp")).first()[0]) if t is not None]
             clock = Clock(max(latest, default=None))
         window_parts(flagged).write.mode("overwrite").parquet(f"{dirs.table('sums')}/batch_id={batch_id}")

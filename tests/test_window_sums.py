@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators.lateness import Clock, flag_late_rows, flag_late_windows
 from flowlens.plans import jobs
 from flowlens.streaming import replay as replay_module
 from flowlens.streaming.replay import land
@@ -100,3 +101,13 @@ def test_corrections_come_from_the_sums(spark, folder, workdir):
         assert r.kept + r.late == len(of_window) and r.late > 0
         assert r.corrected == pytest.approx(sum(known) / len(known) if known else None)
         assert r.published == pytest.approx(published.get((r.id, r.timestamp)))
+
+
+@pytest.mark.parametrize("size_ms, delay_ms", [(1000, 5000), (1000, 700), (4000, 0)])
+@pytest.mark.parametrize("latest", [None, START_S * 1000 + 60_000])
+def test_closing_times_judge_as_the_watermark_does(spark, folder, size_ms, delay_ms, latest):
+    rows = spark.read.parquet(f"{folder}/sensor_readings.parquet")
+    by_row, by_window = (flag(rows, size_ms=size_ms, delay_ms=delay_ms, clock=Clock(latest)).select(*rows.columns, "window_end", "late")
+                         for flag in (flag_late_rows, flag_late_windows))
+    assert by_row.where("late").count() > 0
+    assert by_row.exceptAll(by_window).count() == by_window.exceptAll(by_row).count() == 0
