@@ -61,3 +61,8 @@ def test_no_python_on_rows(spark, sf001, job):
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(page_views.page_view_totals(spark, sf001))
     assert "PushedFilters: [IsNotNull(value)]" in text
+
+
+def test_sliding_windows_are_not_shuffled(spark, sf001):
+    text = plan_text(sensors.sensor_sliding_means(spark, sf001))
+    assert text.index("Generate") < text.index("Exchange")  # steps are fanned out above the last exchange
