@@ -295,7 +295,7 @@ def sensor_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_
     points = df.groupBy("id", "timestamp").agg(
         F.count(F.lit(1)).alias("__rows"), F.sum(c).alias("__sum"), F.count(c).alias("__n"),
     )
-    points = assign_sessions(points, ["id"], "timestamp", gap_ms, bucket_width=MS_PER_MINUTE)
+    points = assign_sessions(points, ["id"], "timestamp", gap_ms, bucket_width=MS_PER_HOUR)
     return points.groupBy("id", "session_start").agg(
         (F.max("timestamp") + F.lit(gap_ms)).alias("session_end"),
         F.sum("__rows").cast("bigint").alias("readings"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from flowlens.operators.sessions import assign_sessions
 from flowlens.plans import metrics, page_views, poems, sensors, students, visits
 
 
@@ -66,3 +67,15 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_sliding_windows_are_not_shuffled(spark, sf001):
     text = plan_text(sensors.sensor_sliding_means(spark, sf001))
     assert text.index("Generate") < text.index("Exchange")  # steps are fanned out above the last exchange
+
+
+def test_sessions_summarise_spans_much_longer_than_their_gap(spark, sf001, monkeypatch):
+    widths = []
+
+    def noted(df, keys, order_value, gap, bucket_width):
+        widths.append(bucket_width / gap)
+        return assign_sessions(df, keys, order_value, gap, bucket_width)
+
+    monkeypatch.setattr(sensors, "assign_sessions", noted)
+    sensors.sensor_sessions(spark, sf001)
+    assert widths and min(widths) >= 100  # else there are nearly as many summaries as readings
