@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import collections
 import math
+import pathlib
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from flowlens.llm import language_scores, suffix_tree
+from flowlens.llm import key_blocks, language_scores, suffix_tree
+from flowlens.session import checkpoint_root
 
 END = "</s>"
 
@@ -88,3 +90,30 @@ def test_series_keys_and_filter(spark):
     assert pairs[1] == pairs[4] and pairs[1] != pairs[8] and len(np.unique(triples)) == len(triples)
     keys = spark.createDataFrame([(int(k),) for k in pairs.view(np.int64)], "key long")
     assert suffix_tree.may_have(suffix_tree.key_filter(keys), pairs).all()
+
+
+def test_blocks_give_back_keys_and_values():
+    rng = np.random.default_rng(3)
+    keys = np.sort(rng.integers(0, 2**64, 5000, np.uint64))
+    values = rng.integers(0, 9, 5000)
+    numbers, packed_keys, packed_values = key_blocks.to_blocks(keys, [values], 7)
+    assert numbers.to_pylist() == list(range(7))
+    got = key_blocks.from_blocks(packed_keys, [(packed_values, np.int64)])
+    assert (got[0] == keys).all() and (got[1] == values).all()
+
+
+def test_learning_and_scoring_pass_blocks_and_keep_only_the_model(spark, monkeypatch):
+    monkeypatch.setattr(language_scores, "COMMON_SHARE", 1e-2)
+    monkeypatch.setattr(language_scores, "BLOCK_TOKENS", 2000)
+    monkeypatch.setattr(suffix_tree, "HELD_COUNTS", 1000)
+    monkeypatch.setattr(language_scores, "HELD_COUNTS", 1000)
+    learnt = made_up_texts(300)
+    root = pathlib.Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("*/**/*.parquet"))
+    texts = spark.createDataFrame(list(enumerate(learnt)), "doc_id long, text string").repartition(3)
+    model = language_scores.learn(texts)
+    assert {p.parent.parent.name.rpartition("-")[0] for p in set(root.glob("*/**/*.parquet")) - before} == {"language-model"}
+    scored = language_scores.score_texts(texts, model)
+    assert "Generate" not in scored._jdf.queryExecution().toString()  # no row for every key of a text
+    tree = Tree(learnt)
+    assert {r.doc_id: r.score for r in scored.collect()} == pytest.approx({i: tree.score(t) for i, t in enumerate(learnt)})
